@@ -38,7 +38,7 @@ def parse_day_first(text: Column | str) -> Column:
 def is_day_first_date(text: Column | str) -> Column:
     """True when non-empty text is a valid day-first date (for validation reports)."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.try_to_date(c, F.lit("d-M-yyyy")).isNotNull() & c.rlike(r"^\d{1,2}-\d{1,2}-\d{4}$")
+    return F.try_to_date(c, "d-M-yyyy").isNotNull() & c.rlike(r"^\d{1,2}-\d{1,2}-\d{4}$")
 
 
 def format_day(day: Column | str) -> Column:

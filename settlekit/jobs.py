@@ -1,33 +1,245 @@
 """Named jobs: each takes a SparkSession and the folder holding the input tables.
 
 These are the entry points a scheduler or the command line calls. Each reads the
-tables it needs with declared schemas and returns a lazy DataFrame; the writers in
-``settlekit.sinks`` persist them.
+tables it needs with declared schemas and returns a lazy DataFrame (some cut their
+lineage with a checkpoint on the way); the writers in ``settlekit.sinks`` persist
+them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .plans import audits as A
 from .plans import settlement as S
+from .plans import steps as P
+from .sources import registry as R
 from .sources.tables import Tables
 
 
-def _tables(spark: SparkSession, folder: str) -> Tables:
+def _t(spark: SparkSession, folder: str) -> Tables:
     return Tables.from_folder(spark, folder)
 
 
+# Settlement outputs.
+
 def settlement_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return S.settlement_ledger(_tables(spark, folder))
+    return S.settlement_ledger(_t(spark, folder))
 
 
 def settlement_report(spark: SparkSession, folder: str) -> DataFrame:
-    return S.settlement_report(_tables(spark, folder))
+    return S.settlement_report(_t(spark, folder))
 
 
 def machine_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return S.machine_totals(S.settlement_ledger(_tables(spark, folder)))
+    return S.machine_totals(S.settlement_ledger(_t(spark, folder)))
 
 
 def grand_total(spark: SparkSession, folder: str) -> DataFrame:
-    return S.grand_total(S.settlement_ledger(_tables(spark, folder)))
+    return S.grand_total(S.settlement_ledger(_t(spark, folder)))
+
+
+def machine_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return S.machine_statements(S.settlement_ledger(_t(spark, folder)))
+
+
+def monthly_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    return S.monthly_settlement(S.settlement_ledger(_t(spark, folder)))
+
+
+def status_day_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return S.status_day_counts(S.settlement_ledger(_t(spark, folder)))
+
+
+def minimum_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    return S.minimum_sensitivity(_t(spark, folder))
+
+
+def dedup_settlement_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return S.dedup_settlement_ledger(_t(spark, folder))
+
+
+def trimmed_settlement_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return S.trimmed_settlement_ledger(_t(spark, folder))
+
+
+def month_settlement_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    return S.month_settlement_backfill(_t(spark, folder), "2024-02")
+
+
+# Intermediate steps.
+
+def clean_prints(spark: SparkSession, folder: str) -> DataFrame:
+    return P.clean_prints(_t(spark, folder))
+
+
+def daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return P.daily_counts(_t(spark, folder))
+
+
+def pivot_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return P.pivot_counts(_t(spark, folder))
+
+
+def price_by_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return P.price_by_rate(_t(spark, folder))
+
+
+def daily_commission(spark: SparkSession, folder: str) -> DataFrame:
+    return P.daily_commission(_t(spark, folder))
+
+
+def distinct_machines(spark: SparkSession, folder: str) -> DataFrame:
+    return P.distinct_machines(_t(spark, folder))
+
+
+def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return P.date_bounds_of(_t(spark, folder))
+
+
+def date_spine(spark: SparkSession, folder: str) -> DataFrame:
+    return P.date_spine_of(spark, _t(spark, folder))
+
+
+def day_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return P.day_calendar_of(spark, _t(spark, folder))
+
+
+def machine_day_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return P.machine_day_grid_of(_t(spark, folder))
+
+
+def densify_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return P.densify_daily(_t(spark, folder))
+
+
+def machine_status(spark: SparkSession, folder: str) -> DataFrame:
+    return P.machine_status_of(_t(spark, folder))
+
+
+def minimum_guarantee(spark: SparkSession, folder: str) -> DataFrame:
+    return P.minimum_guarantee_of(_t(spark, folder))
+
+
+def machine_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return P.machine_keys(_t(spark, folder))
+
+
+def strip_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    return P.strip_personal_data(_t(spark, folder))
+
+
+def derive_registry(spark: SparkSession, folder: str) -> DataFrame:
+    return P.derive_registry(_t(spark, folder))
+
+
+def period_check(spark: SparkSession, folder: str) -> DataFrame:
+    return P.period_check(_t(spark, folder))
+
+
+# Registry.
+
+def flatten_registry(spark: SparkSession, folder: str) -> DataFrame:
+    return R.flatten_registry(_t(spark, folder).registry_docs)
+
+
+def load_registry(spark: SparkSession, folder: str) -> DataFrame:
+    return R.load_registry(_t(spark, folder).registry_docs)
+
+
+def registry_history(spark: SparkSession, folder: str) -> DataFrame:
+    return R.registry_history(_t(spark, folder).registry_docs)
+
+
+def order_registry(spark: SparkSession, folder: str) -> DataFrame:
+    return R.order_registry(_t(spark, folder).registry_docs)
+
+
+def registry_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return R.registry_validation(_t(spark, folder).registry_docs)
+
+
+# Audits.
+
+def location_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return A.location_monthly_summary(_t(spark, folder))
+
+
+def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return A.weekday_profile(_t(spark, folder))
+
+
+def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return A.hourly_profile(_t(spark, folder))
+
+
+def approx_distinct_owners(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_distinct_owners(_t(spark, folder))
+
+
+def approx_distinct_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_distinct_documents(_t(spark, folder))
+
+
+def approx_earned_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_earned_quantiles(_t(spark, folder))
+
+
+def unregistered_locations(spark: SparkSession, folder: str) -> DataFrame:
+    return A.unregistered_locations(_t(spark, folder))
+
+
+def registry_key_whitespace(spark: SparkSession, folder: str) -> DataFrame:
+    return A.registry_key_whitespace(_t(spark, folder))
+
+
+def inactive_prints(spark: SparkSession, folder: str) -> DataFrame:
+    return A.inactive_prints(_t(spark, folder))
+
+
+def relocated_machines(spark: SparkSession, folder: str) -> DataFrame:
+    return A.relocated_machines(_t(spark, folder))
+
+
+def shared_locations(spark: SparkSession, folder: str) -> DataFrame:
+    return A.shared_locations(_t(spark, folder))
+
+
+def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    return A.late_rows_report(_t(spark, folder))
+
+
+def idle_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return A.idle_streaks(_t(spark, folder))
+
+
+def top_kiosks_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return A.top_kiosks_monthly(_t(spark, folder))
+
+
+def cancellation_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return A.cancellation_rate(_t(spark, folder))
+
+
+def deployment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return A.deployment_reconciliation(_t(spark, folder))
+
+
+def export_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return A.export_file_inventory(_t(spark, folder))
+
+
+def repeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return A.repeated_documents(_t(spark, folder))
+
+
+def doc_type_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return A.doc_type_audit(_t(spark, folder))
+
+
+def issue_time_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return A.issue_time_anomalies(_t(spark, folder))
+
+
+def daily_network_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return A.daily_network_totals(_t(spark, folder))

@@ -149,8 +149,8 @@ def registry_validation(registry_docs: DataFrame, family: str = "forms") -> Data
     def bad(text):
         return (F.col(text) != F.lit("")) & ~is_day_first_date(text)
 
-    deploy = F.when(is_day_first_date("deploy_text"), F.try_to_date("deploy_text", F.lit("d-M-yyyy")))
-    remove = F.when(is_day_first_date("remove_text"), F.try_to_date("remove_text", F.lit("d-M-yyyy")))
+    deploy = F.when(is_day_first_date("deploy_text"), F.try_to_date("deploy_text", "d-M-yyyy"))
+    remove = F.when(is_day_first_date("remove_text"), F.try_to_date("remove_text", "d-M-yyyy"))
     per_doc_trim = Window.partitionBy("doc_id", F.trim("location"))
     per_doc_code = Window.partitionBy("doc_id", "machine_code")
     flagged = e.select(
