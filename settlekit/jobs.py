@@ -243,3 +243,54 @@ def issue_time_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_network_totals(spark: SparkSession, folder: str) -> DataFrame:
     return A.daily_network_totals(_t(spark, folder))
+
+
+# Export sheets, ingestion and deliveries.
+
+def ingest_export_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    from .sources.sheets import decode_export_sheets
+
+    return decode_export_sheets(_t(spark, folder).export_sheets).rows
+
+
+def union_exports(spark: SparkSession, folder: str) -> DataFrame:
+    from .sources.sheets import decode_export_sheets, union_exports as union
+
+    t = _t(spark, folder)
+    return union(t.prints, decode_export_sheets(t.export_sheets).rows)
+
+
+def combined_settlement_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators.cleaning import clean_prints as clean
+    from .sources.sheets import decode_export_sheets, union_exports as union
+
+    t = _t(spark, folder)
+    docs = clean(union(t.prints, decode_export_sheets(t.export_sheets).rows))
+    return S.ledger_columns(S.settlement_panel(t, docs=docs))
+
+
+def ingest_prints(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the prints into a fresh documents table under the checkpoint root and
+    return the loaded table as read back."""
+    from .plans.ingest import ingest_prints as load, read_documents
+    from .session import scratch_path
+
+    target = scratch_path(spark, "documents")
+    load(spark, _t(spark, folder).prints, target)
+    return read_documents(spark, target)
+
+
+def ledger_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ledger as CSV under the checkpoint root and return it as read back."""
+    from .session import scratch_path
+    from .sinks.writers import read_ledger_csv, write_ledger_csv
+
+    target = scratch_path(spark, "ledger_csv")
+    write_ledger_csv(S.settlement_ledger(_t(spark, folder)), target)
+    return read_ledger_csv(spark, target)
+
+
+def render_location_html(spark: SparkSession, folder: str) -> DataFrame:
+    from .sinks.html import render_location_html as render
+
+    return render(S.settlement_report(_t(spark, folder)))
