@@ -294,3 +294,43 @@ def render_location_html(spark: SparkSession, folder: str) -> DataFrame:
     from .sinks.html import render_location_html as render
 
     return render(S.settlement_report(_t(spark, folder)))
+
+
+def late_file_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.restatement import late_file_restatement as restate
+
+    return restate(_t(spark, folder))
+
+
+# Graph, sampling, forecasting and anomalies.
+
+def kiosk_site_groups(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators.counts import distinct_machines as machines
+    from .operators.graph import bipartite_components, component_summary
+
+    edges = machines(S.documents(_t(spark, folder)))
+    return component_summary(bipartite_components(edges)).select(
+        "machine_code", "location", "group_id", "group_pairs", "group_codes"
+    )
+
+
+def sampled_audit_extract(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators.sampling import stratified_sample
+    from .plans.audits import kept_prints
+
+    rows = kept_prints(_t(spark, folder)).select(
+        "machine_code", "location", "day", "doc_type", "issued_at", "doc_number", "export_file", "row_no"
+    )
+    return stratified_sample(rows, ["machine_code", "location"], 0.01, seed=17)
+
+
+def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.forecast import forecast_documents
+
+    return forecast_documents(P.densify_daily(_t(spark, folder)))
+
+
+def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.forecast import volume_anomalies as anomalies
+
+    return anomalies(P.densify_daily(_t(spark, folder)))
