@@ -77,13 +77,18 @@ CSV_SCHEMA = (
 
 
 def write_ledger_csv(ledger: DataFrame, path: str) -> None:
-    """CSV with a header row, UTF-8, fields quoted when they hold a comma or quote."""
+    """CSV with a header row, UTF-8, fields quoted when they hold a comma or quote.
+
+    Surrounding spaces are kept: locations are compared exactly downstream.
+    """
     (
         ledger_csv_frame(ledger)
         .write.mode("overwrite")
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -94,6 +99,8 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
