@@ -3,8 +3,10 @@
 Everything here is one hash aggregate over the document rows: Spark combines
 map-side before the shuffle, so a kiosk carrying a third of all rows still ships
 only one partial row per (kiosk, day, type) and task. The rate card is a fixed-size
-dimension and is broadcast behind a row-count check, which keeps the lookup inside
-the scan's code-generated stage.
+dimension joined without a hint: the planner broadcasts it because its size estimate
+is under ``spark.sql.autoBroadcastJoinThreshold`` (and would fall back to a shuffle
+join above it), which keeps the lookup inside the scan's code-generated stage
+without an extra job to check its size.
 """
 
 from __future__ import annotations
@@ -13,17 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import MONEY
-from ..session import bounded_broadcast
-
-# The rate card is promised fixed-size; anything larger is joined by shuffle.
-RATE_CARD_MAX_ROWS = 10_000
 
 MACHINE = ["machine_code", "location"]
 MACHINE_DAY = ["machine_code", "location", "day"]
 
 
 def rates(rate_card: DataFrame) -> DataFrame:
-    return bounded_broadcast(rate_card.select("doc_type", "rate"), RATE_CARD_MAX_ROWS)
+    return rate_card.select("doc_type", "rate")
 
 
 def daily_counts(clean: DataFrame) -> DataFrame:

@@ -16,13 +16,10 @@ from pyspark.sql import types as T
 
 from ..functions.dates import arabic_day_name, day_name, day_sequence, day_status
 from ..policy import DEFAULT_POLICY, Policy
-from ..session import bounded_broadcast, ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir
 
 MACHINE = ["machine_code", "location"]
 
-# The holiday list is promised fixed-size; a larger one is joined by shuffle.
-HOLIDAYS_MAX_ROWS = 100_000
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by checkpointing into the shared checkpoint folder.
@@ -64,10 +61,9 @@ def date_spine(
 
 
 def holiday_days(holidays: DataFrame) -> DataFrame:
-    return bounded_broadcast(
-        holidays.select("day", F.lit(True).alias("is_holiday")).distinct(),
-        HOLIDAYS_MAX_ROWS,
-    )
+    """Distinct holiday days. Joined unhinted: the planner broadcasts the list while its
+    size estimate is under the broadcast threshold and shuffles beyond it."""
+    return holidays.select("day", F.lit(True).alias("is_holiday")).distinct()
 
 
 def with_day_status(df: DataFrame, holidays: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
