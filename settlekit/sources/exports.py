@@ -69,10 +69,7 @@ def read_registry_files(spark: SparkSession, path: str, glob: str | None = None)
     Each file is one multi-line JSON document read whole; the snapshot time is the
     file's modification time and the id a hash of its path.
     """
-    reader = spark.read.option("wholetext", True)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    raw = reader.text(path)
+    raw = spark.read.text(path, wholetext=True, pathGlobFilter=glob)
     return raw.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
