@@ -57,6 +57,20 @@ def clean_prints(prints: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     )
 
 
+def drop_cancelled(df: DataFrame, statuses=("cancelled",)) -> DataFrame:
+    """Removes rows whose status is exactly one of ``statuses``; NULL status stays."""
+    return df.filter(not_cancelled(statuses))
+
+
+def drop_test_machines(df: DataFrame, codes=(9999,)) -> DataFrame:
+    """Removes the test kiosks; a NULL code is left for ``drop_null_keys``."""
+    return df.filter(F.col("machine_code").isNull() | not_test_machine(codes))
+
+
+def drop_null_keys(df: DataFrame, keys=KEY_COLUMNS) -> DataFrame:
+    return df.dropna(subset=list(keys))
+
+
 def trim_locations(prints: DataFrame) -> DataFrame:
     """Trim surrounding spaces from print locations (the optional trim mode)."""
     return prints.withColumn("location", F.trim("location"))
@@ -109,6 +123,9 @@ __all__ = [
     "PERSONAL_COLUMNS",
     "clean_prints",
     "dedupe_documents",
+    "drop_cancelled",
+    "drop_null_keys",
+    "drop_test_machines",
     "has_keys",
     "not_cancelled",
     "not_test_machine",

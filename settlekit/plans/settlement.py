@@ -22,6 +22,7 @@ from ..functions import rules
 from ..functions.dates import arabic_day_name, day_name, month_start
 from ..operators import cleaning, counts
 from ..operators.panel import densify, materialize, span_bounds, with_day_status
+from ..operators.reshape import commission_by_type, row_total, with_subtotals
 from ..policy import DEFAULT_POLICY, Policy
 from ..schemas import LEDGER_COLUMNS, MONEY
 from ..sources.registry import forms_registry
@@ -160,25 +161,18 @@ def settlement_report(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFr
     """
     p = settlement_panel(tables, policy)
     types = sorted(policy.priced_types, key=lambda t: str(t))
-    rate_of = {
-        t: tables.rate_card.filter(F.col("doc_type") == F.lit(t)).agg(F.max("rate")).scalar()
-        for t in types
-    }
-    comm = {
-        t: F.coalesce(F.col(f"n_{t}") * rate_of[t], F.lit(0)).cast(MONEY) for t in types
-    }
-    n_total = sum((F.col(f"n_{t}") for t in types[1:]), F.col(f"n_{types[0]}"))
-    earned = sum((comm[t] for t in types[1:]), comm[types[0]]).cast(MONEY)
-    return p.select(
+    wide = commission_by_type(p, tables.rate_card, types)
+    earned = row_total([f"comm_{t}" for t in types]).cast(MONEY)
+    return wide.select(
         "day",
         F.col("day_name_ar").alias("day_name"),
         "day_status",
         "location",
         "machine_code",
         *[F.col(f"n_{t}").cast("bigint").alias(f"n_{t}") for t in types],
-        n_total.cast("bigint").alias("n_total"),
+        row_total([f"n_{t}" for t in types]).cast("bigint").alias("n_total"),
         "machine_status",
-        *[comm[t].alias(f"comm_{t}") for t in types],
+        *[F.col(f"comm_{t}") for t in types],
         earned.alias("earned"),
         rules.payable(earned, F.col("machine_status"), F.col("day_status"), policy.minimum).alias(
             "payable"
@@ -214,19 +208,9 @@ def machine_statements(ledger: DataFrame) -> DataFrame:
     and the total last.
     """
     days = ledger.select(
-        *MACHINE,
-        "machine_status",
-        "day",
-        "day_name",
-        "day_status",
-        "earned",
-        "payable",
-        F.lit(False).alias("is_total"),
+        *MACHINE, "machine_status", "day", "day_name", "day_status", "earned", "payable"
     )
-    totals = ledger.groupBy(*MACHINE).agg(
-        F.sum("payable").cast(MONEY).alias("payable")
-    ).withColumn("is_total", F.lit(True))
-    return days.unionByName(totals, allowMissingColumns=True)
+    return with_subtotals(days, MACHINE, "payable")
 
 
 def monthly_settlement(ledger: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
+from ..functions.keys import machine_key, split_machine_key
 from ..operators import cleaning, counts
 from ..operators.panel import (
     date_bounds,
@@ -119,14 +120,13 @@ def minimum_guarantee_of(tables: Tables, policy: Policy = DEFAULT_POLICY) -> Dat
 
 def machine_keys(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Single-string kiosk keys ``<code>_<location>`` and their split at the first '_'."""
-    m = counts.distinct_machines(S.documents(tables, policy))
-    key = F.concat(F.col("machine_code").cast("string"), F.lit("_"), F.col("location"))
-    parts = F.split(key, "_", 2)
+    m = counts.distinct_machines(S.documents(tables, policy)).withColumn("machine_key", machine_key())
+    split = split_machine_key("machine_key")
     return m.select(
         *MACHINE,
-        key.alias("machine_key"),
-        parts[0].cast("bigint").alias("split_code"),
-        parts[1].alias("split_location"),
+        "machine_key",
+        split["code"].alias("split_code"),
+        split["location"].alias("split_location"),
     )
 
 
