@@ -57,6 +57,7 @@ def late_file_restatement(tables: Tables, policy: Policy = DEFAULT_POLICY) -> Da
         )
     )
     last_month = by_arrival.agg(F.trunc(F.max("day"), "month")).scalar()
+    registry = S.registry_lookup(tables, policy)
 
     # Span of each cutoff: one row per arrival month, spread to the months it reaches;
     # the result has one row per month of the span, so it is broadcast.
@@ -83,7 +84,7 @@ def late_file_restatement(tables: Tables, policy: Policy = DEFAULT_POLICY) -> Da
     grid = (
         kiosk_months.join(spans, "month")
         .join(activity, [*MACHINE, "month"], "left")
-        .join(S.registry_lookup(tables, policy), "location", "left")
+        .join(registry, "location", "left")
     )
     lo = F.greatest(F.col("lo"), F.col("month"))
     hi = F.least(F.col("hi"), F.last_day("month"))
@@ -100,7 +101,13 @@ def late_file_restatement(tables: Tables, policy: Policy = DEFAULT_POLICY) -> Da
         "month", *MACHINE, rules.payable(earned, status, F.col("day_status"), policy.minimum).alias("payable")
     ).groupBy(*MACHINE, "month").agg(F.sum("payable").cast(MONEY).alias("payable_at_close"))
 
-    final = S.monthly_settlement(S.settlement_ledger(tables, policy)).select(
+    # The final ledger from the same aggregate, summed over arrivals: one raw scan.
+    daily_final = by_arrival.groupBy(*MACHINE, "day").agg(
+        F.sum("documents").cast("bigint").alias("documents"),
+        F.sum("earned").cast(MONEY).alias("earned"),
+    )
+    final_ledger = S.ledger_columns(S.panel(daily_final, registry, tables.holidays, policy))
+    final = S.monthly_settlement(final_ledger).select(
         *MACHINE, "month", F.col("payable").alias("payable_final")
     )
     late = by_arrival.filter(month_start("day") < F.col("arrival")).groupBy(
