@@ -58,23 +58,25 @@ def hourly_profile(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame
 
 
 def approx_distinct_owners(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """HyperLogLog++ estimate of distinct owners per location and month.
+    """Estimated distinct document owners per location and month.
 
-    rsd 0.01 keeps the error well inside 5%; the sketch is a fixed-size buffer per
-    group, so the hot location costs the same memory as any other.
+    A DataSketches HLL sketch (lgK 14, relative standard error under 1%) is built per
+    group in each task and merged after the shuffle: only fixed-size sketches move,
+    never the owner names, and the hot location costs no more than any other.
     """
     rows = kept_prints(tables, policy).filter(F.col("doc_owner").isNotNull())
     return rows.groupBy("location", month_start("day").alias("month")).agg(
         F.count("*").alias("rows"),
-        F.approx_count_distinct("doc_owner", 0.01).cast("double").alias("owners_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("doc_owner", 14)).cast("double").alias("owners_est"),
     )
 
 
 def approx_distinct_documents(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Estimated distinct document serials per month (lgK 16, standard error about 0.4%)."""
     rows = kept_prints(tables, policy).filter(F.col("doc_number").isNotNull())
     return rows.groupBy(month_start("day").alias("month")).agg(
         F.count("*").alias("rows"),
-        F.approx_count_distinct("doc_number", 0.004).cast("double").alias("documents_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("doc_number", 16)).cast("double").alias("documents_est"),
     )
 
 
