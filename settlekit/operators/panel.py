@@ -103,12 +103,15 @@ def densify(
     keys: list[str] = MACHINE,
     carry: DataFrame | None = None,
     carry_on: str | None = None,
+    all_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Dense panel: every key paired with every day from lo to hi.
 
     Observed days carry their measures, gap days zeros, and ``is_gap`` tells which.
     ``carry`` optionally attaches per-key attributes (such as a registry record)
     before the explode, joined once per key instead of once per key-day.
+    ``all_keys`` lists the keys when ``daily`` covers only part of the span (a key
+    without rows in it still gets its zero days).
     """
     types = {f.name: f.dataType for f in daily.schema.fields}
     per_key = daily.groupBy(*keys).agg(
@@ -116,6 +119,8 @@ def densify(
             F.collect_list(F.struct("day", F.struct(*measures)))
         ).alias("activity")
     )
+    if all_keys is not None:
+        per_key = all_keys.select(*keys).join(per_key, keys, "left")
     extra: list[str] = []
     if carry is not None:
         per_key = per_key.join(carry, carry_on, "left")

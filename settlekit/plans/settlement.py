@@ -65,17 +65,19 @@ def panel(
     policy: Policy = DEFAULT_POLICY,
     lo: Column | None = None,
     hi: Column | None = None,
+    machines: DataFrame | None = None,
 ) -> DataFrame:
     """Dense kiosk-day panel with every figure the ledger and the report need.
 
     Bounds default to the first and last observed day; every kiosk shares the span.
+    ``machines`` lists the kiosks when ``daily`` holds only the days being rebuilt.
     """
     if lo is None or hi is None:
         d_lo, d_hi = span_bounds(daily)
         lo = d_lo if lo is None else lo
         hi = d_hi if hi is None else hi
     measures = [c for c in daily.columns if c not in ("machine_code", "location", "day")]
-    dense = densify(daily, measures, lo, hi, carry=registry, carry_on="location")
+    dense = densify(daily, measures, lo, hi, carry=registry, carry_on="location", all_keys=machines)
     dense = with_day_status(dense, holidays, policy)
     registered = F.coalesce(F.col("registered"), F.lit(False))
     status = rules.machine_status(

@@ -165,15 +165,21 @@ def run_ledger_upsert(
         )
         before = _span(deltas.filter(F.col("batch_id") < batch_id))
         after = _span(deltas)
-        ledger = S.ledger_columns(
-            S.panel(daily_all, registry, tables.holidays, policy)
-        ).withColumn("month", month_start("day"))
         if before == after:
-            months = deltas.filter(F.col("batch_id") == batch_id).select(
-                month_start("day").alias("month")
-            ).distinct()
-            # The months of one batch's issue days: a handful, bounded by the span.
-            ledger = ledger.join(F.broadcast(months), "month", "left_semi")
+            # Same span and kiosks: only the months of this batch's issue days change.
+            touched = deltas.filter(F.col("batch_id") == batch_id).agg(
+                F.min(month_start("day")).alias("lo"), F.max(month_start("day")).alias("hi")
+            ).first()
+            if touched["lo"] is None:
+                return
+            lo = F.greatest(F.lit(after.lo), F.lit(touched["lo"]))
+            hi = F.least(F.lit(after.hi), F.last_day(F.lit(touched["hi"])))
+            part = daily_all.filter((F.col("day") >= lo) & (F.col("day") <= hi))
+            machines = deltas.select(*MACHINE).distinct()
+            p = S.panel(part, registry, tables.holidays, policy, lo=lo, hi=hi, machines=machines)
+        else:
+            p = S.panel(daily_all, registry, tables.holidays, policy)
+        ledger = S.ledger_columns(p).withColumn("month", month_start("day"))
         _overwrite(ledger, f"{table}/ledger", "month")
 
     q = (
