@@ -10,10 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .operators.cleaning import clean_prints as clean
+from .operators.counts import distinct_machines as machines
+from .operators.graph import bipartite_components, component_summary
+from .operators.sampling import stratified_sample
 from .plans import audits as A
 from .plans import settlement as S
 from .plans import steps as P
+from .plans.forecast import forecast_documents
+from .plans.forecast import volume_anomalies as anomalies
+from .plans.ingest import ingest_prints as load
+from .plans.ingest import read_documents
+from .plans.restatement import late_file_restatement as restate
+from .session import scratch_path
+from .sinks.html import render_location_html as render
+from .sinks.writers import read_ledger_csv, write_ledger_csv
 from .sources import registry as R
+from .sources.sheets import decode_export_sheets
+from .sources.sheets import union_exports as union
 from .sources.tables import Tables
 
 
@@ -248,22 +262,15 @@ def daily_network_totals(spark: SparkSession, folder: str) -> DataFrame:
 # Export sheets, ingestion and deliveries.
 
 def ingest_export_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    from .sources.sheets import decode_export_sheets
-
     return decode_export_sheets(_t(spark, folder).export_sheets).rows
 
 
 def union_exports(spark: SparkSession, folder: str) -> DataFrame:
-    from .sources.sheets import decode_export_sheets, union_exports as union
-
     t = _t(spark, folder)
     return union(t.prints, decode_export_sheets(t.export_sheets).rows)
 
 
 def combined_settlement_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.cleaning import clean_prints as clean
-    from .sources.sheets import decode_export_sheets, union_exports as union
-
     t = _t(spark, folder)
     docs = clean(union(t.prints, decode_export_sheets(t.export_sheets).rows))
     return S.ledger_columns(S.settlement_panel(t, docs=docs))
@@ -272,9 +279,6 @@ def combined_settlement_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_prints(spark: SparkSession, folder: str) -> DataFrame:
     """Load the prints into a fresh documents table under the checkpoint root and
     return the loaded table as read back."""
-    from .plans.ingest import ingest_prints as load, read_documents
-    from .session import scratch_path
-
     target = scratch_path(spark, "documents")
     load(spark, _t(spark, folder).prints, target)
     return read_documents(spark, target)
@@ -282,32 +286,22 @@ def ingest_prints(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ledger as CSV under the checkpoint root and return it as read back."""
-    from .session import scratch_path
-    from .sinks.writers import read_ledger_csv, write_ledger_csv
-
     target = scratch_path(spark, "ledger_csv")
     write_ledger_csv(S.settlement_ledger(_t(spark, folder)), target)
     return read_ledger_csv(spark, target)
 
 
 def render_location_html(spark: SparkSession, folder: str) -> DataFrame:
-    from .sinks.html import render_location_html as render
-
     return render(S.settlement_report(_t(spark, folder)))
 
 
 def late_file_restatement(spark: SparkSession, folder: str) -> DataFrame:
-    from .plans.restatement import late_file_restatement as restate
-
     return restate(_t(spark, folder))
 
 
 # Graph, sampling, forecasting and anomalies.
 
 def kiosk_site_groups(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.counts import distinct_machines as machines
-    from .operators.graph import bipartite_components, component_summary
-
     edges = machines(S.documents(_t(spark, folder)))
     return component_summary(bipartite_components(edges)).select(
         "machine_code", "location", "group_id", "group_pairs", "group_codes"
@@ -315,22 +309,15 @@ def kiosk_site_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_audit_extract(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.sampling import stratified_sample
-    from .plans.audits import kept_prints
-
-    rows = kept_prints(_t(spark, folder)).select(
+    rows = A.kept_prints(_t(spark, folder)).select(
         "machine_code", "location", "day", "doc_type", "issued_at", "doc_number", "export_file", "row_no"
     )
     return stratified_sample(rows, ["machine_code", "location"], 0.01, seed=17)
 
 
 def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    from .plans.forecast import forecast_documents
-
     return forecast_documents(P.densify_daily(_t(spark, folder)))
 
 
 def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    from .plans.forecast import volume_anomalies as anomalies
-
     return anomalies(P.densify_daily(_t(spark, folder)))
