@@ -263,9 +263,11 @@ def export_file_inventory(tables: Tables, policy: Policy = DEFAULT_POLICY) -> Da
 def repeated_documents(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     rows = kept_prints(tables, policy).filter(F.col("doc_number").isNotNull())
     key = [*MACHINE, "doc_type", "issued_at", "doc_number"]
+    # A document's copies are few (one per overlapping export), so the set of its
+    # files is small; counting it avoids the row expansion a distinct count adds.
     return rows.groupBy(*key).agg(
         F.count("*").alias("copies"),
-        F.count_distinct("export_file").alias("files"),
+        F.size(F.collect_set("export_file")).cast("bigint").alias("files"),
         F.min("export_file").alias("first_file"),
     ).filter(F.col("copies") > 1).select(
         *key, to_day("issued_at").alias("day"), "copies", "files", "first_file"
