@@ -24,6 +24,7 @@ from .plans.ingest import read_documents
 from .plans.restatement import late_file_restatement as restate
 from .session import scratch_path
 from .sinks.html import render_location_html as render
+from .sinks.html import render_statement_html as render_statements
 from .sinks.writers import read_ledger_csv, write_ledger_csv
 from .sources import registry as R
 from .sources.sheets import decode_export_sheets
@@ -61,6 +62,10 @@ def monthly_settlement(spark: SparkSession, folder: str) -> DataFrame:
     return S.monthly_settlement(S.settlement_ledger(_t(spark, folder)))
 
 
+def network_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return S.network_monthly_totals(S.settlement_ledger(_t(spark, folder)))
+
+
 def status_day_counts(spark: SparkSession, folder: str) -> DataFrame:
     return S.status_day_counts(S.settlement_ledger(_t(spark, folder)))
 
@@ -295,6 +300,10 @@ def render_location_html(spark: SparkSession, folder: str) -> DataFrame:
     return render(S.settlement_report(_t(spark, folder)))
 
 
+def machine_statement_html(spark: SparkSession, folder: str) -> DataFrame:
+    return render_statements(S.machine_statements(S.settlement_ledger(_t(spark, folder))))
+
+
 def late_file_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return restate(_t(spark, folder))
 

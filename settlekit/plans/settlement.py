@@ -231,6 +231,23 @@ def monthly_settlement(ledger: DataFrame) -> DataFrame:
     )
 
 
+def network_monthly_totals(ledger: DataFrame) -> DataFrame:
+    """Month close summary for the whole network: label, kiosks, days, earned, payable
+    and the minimum top-up paid on top of earnings."""
+    return ledger.groupBy(month_start("day").alias("month")).agg(
+        F.count_distinct("machine_code", "location").alias("kiosks"),
+        F.count("*").alias("kiosk_days"),
+        F.sum("earned").cast(MONEY).alias("earned"),
+        F.sum("payable").cast(MONEY).alias("payable"),
+        F.coalesce(
+            F.sum(F.when(F.col("payable") > F.col("earned"), F.col("payable") - F.col("earned"))),
+            F.lit(0),
+        ).cast(MONEY).alias("topup"),
+    ).withColumn("label", F.date_format("month", "MMM, yyyy")).select(
+        "month", "label", "kiosks", "kiosk_days", "earned", "payable", "topup"
+    )
+
+
 def status_day_counts(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy(*MACHINE, "machine_status", "day_status").agg(
         F.count("*").alias("days"), F.sum("payable").cast(MONEY).alias("payable")

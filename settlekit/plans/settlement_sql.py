@@ -160,6 +160,14 @@ SELECT machine_code, location, CAST(date_trunc('month', day) AS DATE) AS month,
 FROM ledger GROUP BY ALL
 """
 
+NETWORK_MONTHLY_TOTALS = LEDGER_CTES + """
+SELECT CAST(date_trunc('month', day) AS DATE) AS month, strftime(date_trunc('month', day), '%b, %Y') AS label,
+       count(DISTINCT (machine_code, location)) AS kiosks, count(*) AS kiosk_days,
+       CAST(sum(earned) AS DECIMAL(18,2)) AS earned, CAST(sum(payable) AS DECIMAL(18,2)) AS payable,
+       CAST(coalesce(sum(payable - earned) FILTER (WHERE payable > earned), 0) AS DECIMAL(18,2)) AS topup
+FROM ledger GROUP BY 1, 2
+"""
+
 STATUS_DAY_COUNTS = LEDGER_CTES + """
 SELECT machine_code, location, machine_status, day_status, count(*) AS days,
        CAST(sum(payable) AS DECIMAL(18,2)) AS payable

@@ -170,3 +170,11 @@ def test_html_is_escaped_and_right_to_left(spark):
     doc = html.render_location_html(S.settlement_report(make_tables(spark, spec, {}))).first()
     assert "&lt;b&gt;&amp;" in doc.html and "<b>&" not in doc.html.replace("<b>&amp;", "")
     assert 'dir="rtl"' in doc.html and doc.html.count("<tr>") == 2
+
+
+def test_statement_html_total_last_and_escaped(spark):
+    spec = [(1001, "<A>", D(2024, 1, 4), "form_50", "printed", 1), (1001, "<A>", D(2024, 1, 6), "form_50", "printed", 1)]
+    st = S.machine_statements(S.settlement_ledger(make_tables(spark, spec, {})))
+    doc = html.render_statement_html(st).first()
+    assert doc.rows == 4 and "&lt;A&gt;" in doc.html and "<A>" not in doc.html
+    assert doc.html.index("2024-01-04") < doc.html.index("2024-01-06") < doc.html.index('class="total"')
