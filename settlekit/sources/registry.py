@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.dates import is_day_first_date, parse_day_first
+from ..operators.ordering import global_position
 
 RECORD_FIELDS = ("machine_code", "name", "deploy_date", "remove_date", "status")
 
@@ -126,9 +127,9 @@ def registry_history(registry_docs: DataFrame) -> DataFrame:
 def order_registry(registry_docs: DataFrame, family: str = "forms") -> DataFrame:
     """Registry listing sorted by kiosk code then location, with a 1-based position."""
     reg = load_registry(registry_docs, family)
-    w = Window.orderBy("machine_code", "location")
-    return reg.select(
-        F.row_number().over(w).cast("bigint").alias("position"),
+    ranked = global_position(reg, [F.col("machine_code"), F.col("location")])
+    return ranked.select(
+        "position",
         "location",
         "machine_code",
         "name",

@@ -150,3 +150,14 @@ def test_forecast_beats_weekday_mean_on_held_out_weeks(spark, t01):
             err_model += abs(v - actual[k])
             err_base += abs(base[k] - actual[k])
     assert err_model < err_base
+
+
+def test_global_position_matches_sorted_order(spark):
+    from settlekit.operators.ordering import global_position
+
+    # Made-up keys with ties on the first column and a skewed key range.
+    rows = [(i % 7 if i % 3 else 1, f"k{i:04d}") for i in range(500)]
+    df = spark.createDataFrame(rows, "a long, b string")
+    got = [(r.a, r.b, r.position) for r in global_position(df, ["a", "b"], partitions=5).collect()]
+    want = [(a, b, i + 1) for i, (a, b) in enumerate(sorted(rows))]
+    assert sorted(got, key=lambda x: x[2]) == want
