@@ -8,12 +8,15 @@ them.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators.cleaning import clean_prints as clean
 from .operators.counts import distinct_machines as machines
 from .operators.graph import bipartite_components, component_summary
-from .operators.sampling import stratified_sample
+from .operators.sampling import stratified_sample, uniform_draw
 from .plans import audits as A
 from .plans import settlement as S
 from .plans import steps as P
@@ -317,11 +320,19 @@ def kiosk_site_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+AUDIT_COLUMNS = ["machine_code", "location", "day", "doc_type", "issued_at", "doc_number", "export_file", "row_no"]
+
+
 def sampled_audit_extract(spark: SparkSession, folder: str) -> DataFrame:
-    rows = A.kept_prints(_t(spark, folder)).select(
-        "machine_code", "location", "day", "doc_type", "issued_at", "doc_number", "export_file", "row_no"
+    """One percent of each kiosk's documents. Draws hash the row's file and position
+    in it, so repeated copies are drawn independently and a seed repeats anywhere."""
+    t = _t(spark, folder)
+    located = t.prints.select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
-    return stratified_sample(rows, ["machine_code", "location"], 0.01, seed=17)
+    rows = A.kept_prints(dataclasses.replace(t, prints=located)).select(*AUDIT_COLUMNS, "_file", "_row")
+    draw = uniform_draw(17, F.col("_file"), F.col("_row"))
+    return stratified_sample(rows, ["machine_code", "location"], 0.01, draw=draw).select(*AUDIT_COLUMNS)
 
 
 def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import bounded_broadcast
@@ -31,12 +31,25 @@ MAX_BROADCAST_STRATA = 2_000_000
 SIGMAS = 6.0
 
 
+def uniform_draw(seed: int, *identity: Column) -> Column:
+    """A U[0, 1) draw from a row's identity: the same rows give the same draws on any
+    cluster, however the input is split into tasks."""
+    h = F.xxhash64(F.lit(seed), *identity)
+    return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+
+
 def stratified_sample(
-    rows: DataFrame, strata: list[str], fraction: float, seed: int = 17
+    rows: DataFrame, strata: list[str], fraction: float, seed: int = 17, draw: Column | None = None
 ) -> DataFrame:
+    """Exactly ceil(fraction * r) rows of each stratum of r rows.
+
+    ``draw`` is each row's U[0, 1) key; by default a seeded ``rand``, which repeats for
+    the same input split. Pass ``uniform_draw`` over a row identity for draws that do
+    not depend on the split.
+    """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    drawn = rows.withColumn("_u", F.rand(seed))
+    drawn = rows.withColumn("_u", F.rand(seed) if draw is None else draw)
 
     k = F.ceil(F.lit(fraction) * F.col("_r")).cast("bigint")
     slack = F.lit(SIGMAS) * F.sqrt(k.cast("double")) + F.lit(10.0)

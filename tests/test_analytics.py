@@ -161,3 +161,15 @@ def test_global_position_matches_sorted_order(spark):
     got = [(r.a, r.b, r.position) for r in global_position(df, ["a", "b"], partitions=5).collect()]
     want = [(a, b, i + 1) for i, (a, b) in enumerate(sorted(rows))]
     assert sorted(got, key=lambda x: x[2]) == want
+
+
+def test_audit_extract_repeats_under_other_splits(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    first = sorted(map(tuple, jobs.sampled_audit_extract(spark, folder).collect()))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        again = sorted(map(tuple, jobs.sampled_audit_extract(spark, folder).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert first == again
