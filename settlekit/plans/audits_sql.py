@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the audits."""
+"""SQL statements (DuckDB dialect) for the audits."""
 
 from .settlement_sql import CLEAN_PRINTS_CTE, LEDGER_CTES, REGISTRY_FLAT_CTE
 

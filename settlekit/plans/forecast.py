@@ -90,7 +90,7 @@ def forecast_documents(dense: DataFrame, as_of=None, horizon: int = HORIZON) ->
 
 
 def weekday_mean_baseline(dense: DataFrame, as_of, horizon: int = HORIZON) -> DataFrame:
-    """Reference forecast: each kiosk's mean documents on the same weekday."""
+    """Baseline forecast: each kiosk's mean documents on the same weekday."""
     last = F.lit(as_of).cast("date")
     train = dense.filter(F.col("day") <= last).withColumn("wd", _weekday())
     means = train.groupBy(*MACHINE, "wd").agg(F.avg(F.col("documents").cast("double")).alias("baseline"))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for deliveries and for queries over decoded sheets."""
+"""SQL statements (DuckDB dialect) for deliveries and for queries over decoded sheets."""
 
 from .settlement_sql import LEDGER_CTES, _ledger_ctes
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the settlement queries return.
+"""SQL statements (DuckDB dialect) stating what the settlement queries return.
 
 Each constant is a complete query over views named like the input tables. Tests run
 them in DuckDB and compare with the Spark plans; they are specifications, not the

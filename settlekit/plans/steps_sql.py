@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the intermediate settlement steps."""
+"""SQL statements (DuckDB dialect) for the intermediate settlement steps."""
 
 from .settlement_sql import CLEAN_PRINTS_CTE, LEDGER_CTES
 

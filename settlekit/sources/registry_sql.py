@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the registry queries."""
+"""SQL statements (DuckDB dialect) for the registry queries."""
 
 from ..plans.settlement_sql import REGISTRY_FLAT_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming outputs' final state."""
+"""SQL statements (DuckDB dialect) for the streaming outputs' final state."""
 
 CANCELLATION_ALERTS = """
 SELECT machine_code, location, date_trunc('hour', issued_at) AS window_start,

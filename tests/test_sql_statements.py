@@ -36,7 +36,7 @@ def test_every_statement_has_a_job():
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_sql_statement(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
     df = getattr(jobs, name)(spark, path)
     assert_same(df, duck(path), SQL[name])
