@@ -42,243 +42,301 @@ def _t(spark: SparkSession, folder: str) -> Tables:
 # Settlement outputs.
 
 def settlement_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Earned and payable for every kiosk and every day of the span, with the daily minimum."""
     return S.settlement_ledger(_t(spark, folder))
 
 
 def settlement_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide daily report: counts and commission per priced form, totals, statuses, payable."""
     return S.settlement_report(_t(spark, folder))
 
 
 def machine_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Days, earned and payable per kiosk over the whole ledger."""
     return S.machine_totals(S.settlement_ledger(_t(spark, folder)))
 
 
 def grand_total(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: kiosks, ledger rows, earned and payable for the whole network."""
     return S.grand_total(S.settlement_ledger(_t(spark, folder)))
 
 
 def machine_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-kiosk statement rows: each ledger day, then a total row with the payable sum."""
     return S.machine_statements(S.settlement_ledger(_t(spark, folder)))
 
 
 def monthly_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per kiosk and calendar month: days, working days, earned, payable and minimum top-up."""
     return S.monthly_settlement(S.settlement_ledger(_t(spark, folder)))
 
 
 def network_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Month close summary for the whole network, labelled like 'Jan, 2024'."""
     return S.network_monthly_totals(S.settlement_ledger(_t(spark, folder)))
 
 
 def status_day_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per kiosk, ledger days and payable for each kiosk-status and day-status pair."""
     return S.status_day_counts(S.settlement_ledger(_t(spark, folder)))
 
 
 def minimum_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Total payable and raised days under alternative daily minimums."""
     return S.minimum_sensitivity(_t(spark, folder))
 
 
 def dedup_settlement_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger counting each document once, however many export files carried it."""
     return S.dedup_settlement_ledger(_t(spark, folder))
 
 
 def trimmed_settlement_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger matching locations to the registry after trimming surrounding spaces."""
     return S.trimmed_settlement_ledger(_t(spark, folder))
 
 
 def month_settlement_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """February 2024 settled with the month as explicit bounds, for a partition rewrite."""
     return S.month_settlement_backfill(_t(spark, folder), "2024-02")
 
 
 # Intermediate steps.
 
 def clean_prints(spark: SparkSession, folder: str) -> DataFrame:
+    """Settlement-ready documents: no cancelled prints, test kiosk or rows missing a key."""
     return P.clean_prints(_t(spark, folder))
 
 
 def daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents per day, location, kiosk and document type."""
     return P.daily_counts(_t(spark, folder))
 
 
 def pivot_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per observed kiosk-day, one count column per priced form."""
     return P.pivot_counts(_t(spark, folder))
 
 
 def price_by_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per kiosk-day and type: count, rate from the rate card, commission."""
     return P.price_by_rate(_t(spark, folder))
 
 
 def daily_commission(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and earned commission per observed kiosk-day."""
     return P.daily_commission(_t(spark, folder))
 
 
 def distinct_machines(spark: SparkSession, folder: str) -> DataFrame:
+    """The kiosks to settle (code and location) with their first/last day and volume."""
     return P.distinct_machines(_t(spark, folder))
 
 
 def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last document day and the span length."""
     return P.date_bounds_of(_t(spark, folder))
 
 
 def date_spine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every calendar day of the observed span."""
     return P.date_spine_of(spark, _t(spark, folder))
 
 
 def day_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Business calendar over the span: weekday names and day status."""
     return P.day_calendar_of(spark, _t(spark, folder))
 
 
 def machine_day_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every observed kiosk paired with every day of the span."""
     return P.machine_day_grid_of(_t(spark, folder))
 
 
 def densify_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense kiosk-day series of documents and earned, zeros on idle days."""
     return P.densify_daily(_t(spark, folder))
 
 
 def machine_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry match and deployment-window status for every kiosk-day."""
     return P.machine_status_of(_t(spark, folder))
 
 
 def minimum_guarantee(spark: SparkSession, folder: str) -> DataFrame:
+    """Earned raised to the daily minimum on non-off days, kiosk status ignored."""
     return P.minimum_guarantee_of(_t(spark, folder))
 
 
 def machine_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Single-string kiosk keys and their exact split back into code and location."""
     return P.machine_keys(_t(spark, folder))
 
 
 def strip_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every print row with the personal columns removed, for sharing."""
     return P.strip_personal_data(_t(spark, folder))
 
 
 def derive_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry skeleton from activity: latest code per location, dates to fill in."""
     return P.derive_registry(_t(spark, folder))
 
 
 def period_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the span is one calendar month, with its label."""
     return P.period_check(_t(spark, folder))
 
 
 # Registry.
 
 def flatten_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of every registry snapshot as a flat row."""
     return R.flatten_registry(_t(spark, folder).registry_docs)
 
 
 def load_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Current registry: the latest record per family and location."""
     return R.load_registry(_t(spark, folder).registry_docs)
 
 
 def registry_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One validity interval per distinct version of each registry key."""
     return R.registry_history(_t(spark, folder).registry_docs)
 
 
 def order_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Forms registry listing ordered by kiosk code and location, with positions."""
     return R.order_registry(_t(spark, folder).registry_docs)
 
 
 def registry_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry defects that would multiply or misstate payments."""
     return R.registry_validation(_t(spark, folder).registry_docs)
 
 
 # Audits.
 
 def location_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location and month: kiosks, documents, money and status days."""
     return A.location_monthly_summary(_t(spark, folder))
 
 
 def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Average documents per kiosk for each weekday, idle days included."""
     return A.weekday_profile(_t(spark, folder))
 
 
 def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents per location by hour of day."""
     return A.hourly_profile(_t(spark, folder))
 
 
 def approx_distinct_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct document owners per location and month."""
     return A.approx_distinct_owners(_t(spark, folder))
 
 
 def approx_distinct_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct document serials per month."""
     return A.approx_distinct_documents(_t(spark, folder))
 
 
 def approx_earned_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily earned per kiosk."""
     return A.approx_earned_quantiles(_t(spark, folder))
 
 
 def unregistered_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Locations with documents but no registry record (paid as if active)."""
     return A.unregistered_locations(_t(spark, folder))
 
 
 def registry_key_whitespace(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry keys that differ from print locations only by surrounding spaces."""
     return A.registry_key_whitespace(_t(spark, folder))
 
 
 def inactive_prints(spark: SparkSession, folder: str) -> DataFrame:
+    """Kiosk-days with documents that pay nothing, with the reason."""
     return A.inactive_prints(_t(spark, folder))
 
 
 def relocated_machines(spark: SparkSession, folder: str) -> DataFrame:
+    """Kiosk codes seen at several locations."""
     return A.relocated_machines(_t(spark, folder))
 
 
 def shared_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Locations served by several kiosk codes."""
     return A.shared_locations(_t(spark, folder))
 
 
 def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-exported documents per kiosk and issue month."""
     return A.late_rows_report(_t(spark, folder))
 
 
 def idle_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest run of consecutive idle days per kiosk."""
     return A.idle_streaks(_t(spark, folder))
 
 
 def top_kiosks_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest-earning kiosks of each month."""
     return A.top_kiosks_monthly(_t(spark, folder))
 
 
 def cancellation_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of cancelled prints per kiosk and month."""
     return A.cancellation_rate(_t(spark, folder))
 
 
 def deployment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered deployment windows against actual first and last prints."""
     return A.deployment_reconciliation(_t(spark, folder))
 
 
 def export_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file: rows, kept, cancelled, NULL keys and issue-time range."""
     return A.export_file_inventory(_t(spark, folder))
 
 
 def repeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents counted more than once because exports overlap or were loaded twice."""
     return A.repeated_documents(_t(spark, folder))
 
 
 def doc_type_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Document types met, whether priced, how often and at how many kiosks."""
     return A.doc_type_audit(_t(spark, folder))
 
 
 def issue_time_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows issued after their export or more than 60 days before it."""
     return A.issue_time_anomalies(_t(spark, folder))
 
 
 def daily_network_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: active kiosks, documents, earned and payable for the network."""
     return A.daily_network_totals(_t(spark, folder))
 
 
 # Export sheets, ingestion and deliveries.
 
 def ingest_export_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed print rows decoded from pasted CSV export sheets."""
     return decode_export_sheets(_t(spark, folder).export_sheets).rows
 
 
 def union_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded prints and decoded sheets as one bag of rows."""
     t = _t(spark, folder)
     return union(t.prints, decode_export_sheets(t.export_sheets).rows)
 
 
 def combined_settlement_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger over loaded prints and decoded sheets together."""
     t = _t(spark, folder)
     docs = clean(union(t.prints, decode_export_sheets(t.export_sheets).rows))
     return S.ledger_columns(S.settlement_panel(t, docs=docs))
@@ -300,20 +358,24 @@ def ledger_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def render_location_html(spark: SparkSession, folder: str) -> DataFrame:
+    """One right-to-left HTML settlement table per location."""
     return render(S.settlement_report(_t(spark, folder)))
 
 
 def machine_statement_html(spark: SparkSession, folder: str) -> DataFrame:
+    """One HTML statement per kiosk, days in order and the total last."""
     return render_statements(S.machine_statements(S.settlement_ledger(_t(spark, folder))))
 
 
 def late_file_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How late export files changed each kiosk's monthly payable after the close."""
     return restate(_t(spark, folder))
 
 
 # Graph, sampling, forecasting and anomalies.
 
 def kiosk_site_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of kiosks and locations linked by shared codes or sites."""
     edges = machines(S.documents(_t(spark, folder)))
     return component_summary(bipartite_components(edges)).select(
         "machine_code", "location", "group_id", "group_pairs", "group_codes"
@@ -336,8 +398,10 @@ def sampled_audit_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast documents per active kiosk for the next seven days."""
     return forecast_documents(P.densify_daily(_t(spark, folder)))
 
 
 def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Kiosk-days whose count is abnormal for that kiosk and weekday."""
     return anomalies(P.densify_daily(_t(spark, folder)))
