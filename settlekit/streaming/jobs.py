@@ -4,7 +4,8 @@ Each job reads print rows as a stream and keeps an output table current through
 ``foreachBatch``. Micro-batches write their contribution as a delta partition keyed
 by the batch id with dynamic partition overwrite, so a batch replayed after a
 failure replaces its own delta instead of adding it twice; output tables are then
-recomputed from the deltas for the partitions the batch touched. Progress lives in
+recomputed from the deltas for the partitions the batch touched. Deltas are
+partitioned by day (or month), so that recomputation reads only those partitions. Progress lives in
 the query checkpoint, so a restarted job resumes where it stopped and its final
 tables equal a batch run over all rows, late rows included.
 
@@ -68,7 +69,7 @@ def _run(query: StreamingQuery) -> StreamingQuery:
 
 # Daily counts -------------------------------------------------------------------
 
-COUNT_DELTAS = "day date, location string, machine_code bigint, doc_type string, n bigint, batch_id bigint"
+COUNT_DELTAS = "location string, machine_code bigint, doc_type string, n bigint, day date, batch_id bigint"
 COUNTS = "location string, machine_code bigint, doc_type string, n bigint, day date"
 
 
@@ -84,13 +85,17 @@ def run_daily_counts(
     def apply(batch: DataFrame, batch_id: int) -> None:
         delta = counts.daily_counts(cleaning.clean_prints(batch, policy)).withColumn(
             "batch_id", F.lit(batch_id).cast("bigint")
+        ).cache()
+        _overwrite(delta, f"{table}/deltas", "day", "batch_id")
+        days = [r["day"] for r in delta.select("day").distinct().collect()]
+        delta.unpersist()
+        if not days:
+            return
+        # Deltas are partitioned by day, so only the touched days' folders are read.
+        deltas = _read(spark, f"{table}/deltas", COUNT_DELTAS).filter(F.col("day").isin(days))
+        restated = deltas.groupBy("day", "location", "machine_code", "doc_type").agg(
+            F.sum("n").cast("bigint").alias("n")
         )
-        _overwrite(delta, f"{table}/deltas", "batch_id")
-        deltas = _read(spark, f"{table}/deltas", COUNT_DELTAS)
-        touched = deltas.filter(F.col("batch_id") == batch_id).select("day").distinct()
-        restated = deltas.join(touched, "day", "left_semi").groupBy(
-            "day", "location", "machine_code", "doc_type"
-        ).agg(F.sum("n").cast("bigint").alias("n"))
         _overwrite(restated, f"{table}/counts", "day")
 
     q = (
@@ -112,7 +117,7 @@ def read_daily_counts(spark: SparkSession, table: str) -> DataFrame:
 
 DAILY_DELTAS = (
     "machine_code bigint, location string, day date, n_form_50 bigint, n_form_125 bigint, "
-    "n_form_175 bigint, documents bigint, earned decimal(18,2), batch_id bigint"
+    "n_form_175 bigint, documents bigint, earned decimal(18,2), month date, batch_id bigint"
 )
 LEDGER = (
     "machine_code bigint, location string, day date, earned decimal(18,2), day_name string, "
@@ -156,13 +161,19 @@ def run_ledger_upsert(
     def apply(batch: DataFrame, batch_id: int) -> None:
         docs = cleaning.clean_prints(batch, policy)
         delta = counts.daily_type_activity(docs, tables.rate_card, policy.priced_types)
-        _overwrite(delta.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{table}/deltas", "batch_id")
+        delta = delta.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
+            "month", month_start("day")
+        )
+        _overwrite(delta, f"{table}/deltas", "month", "batch_id")
         deltas = _read(spark, f"{table}/deltas", DAILY_DELTAS)
         measures = ["n_form_50", "n_form_125", "n_form_175", "documents"]
-        daily_all = deltas.groupBy(*MACHINE, "day").agg(
-            *[F.sum(m).cast("bigint").alias(m) for m in measures],
-            F.sum("earned").cast(MONEY).alias("earned"),
-        )
+
+        def daily(frame: DataFrame) -> DataFrame:
+            return frame.groupBy(*MACHINE, "day").agg(
+                *[F.sum(m).cast("bigint").alias(m) for m in measures],
+                F.sum("earned").cast(MONEY).alias("earned"),
+            )
+
         before = _span(deltas.filter(F.col("batch_id") < batch_id))
         after = _span(deltas)
         if before == after:
@@ -174,11 +185,13 @@ def run_ledger_upsert(
                 return
             lo = F.greatest(F.lit(after.lo), F.lit(touched["lo"]))
             hi = F.least(F.lit(after.hi), F.last_day(F.lit(touched["hi"])))
-            part = daily_all.filter((F.col("day") >= lo) & (F.col("day") <= hi))
+            # Deltas are partitioned by month: only the touched months are read.
+            months = (F.col("month") >= F.lit(touched["lo"])) & (F.col("month") <= F.lit(touched["hi"]))
+            part = daily(deltas.filter(months)).filter((F.col("day") >= lo) & (F.col("day") <= hi))
             machines = deltas.select(*MACHINE).distinct()
             p = S.panel(part, registry, tables.holidays, policy, lo=lo, hi=hi, machines=machines)
         else:
-            p = S.panel(daily_all, registry, tables.holidays, policy)
+            p = S.panel(daily(deltas), registry, tables.holidays, policy)
         ledger = S.ledger_columns(p).withColumn("month", month_start("day"))
         _overwrite(ledger, f"{table}/ledger", "month")
 
@@ -199,7 +212,7 @@ def read_ledger(spark: SparkSession, table: str) -> DataFrame:
 
 ALERT_DELTAS = (
     "machine_code bigint, location string, window_start timestamp_ntz, cancelled bigint, "
-    "rows bigint, batch_id bigint"
+    "rows bigint, window_day date, batch_id bigint"
 )
 ALERTS = (
     "machine_code bigint, location string, window_start timestamp_ntz, cancelled bigint, "
@@ -232,13 +245,16 @@ def run_cancellation_alerts(
         ).agg(
             F.count_if(F.col("print_status").isin(list(policy.cancelled_statuses))).alias("cancelled"),
             F.count("*").alias("rows"),
-        ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        _overwrite(delta, f"{table}/deltas", "batch_id")
-        deltas = _read(spark, f"{table}/deltas", ALERT_DELTAS).withColumn(
+        ).withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
             "window_day", F.to_date("window_start")
-        )
-        touched = deltas.filter(F.col("batch_id") == batch_id).select("window_day").distinct()
-        alerts = deltas.join(touched, "window_day", "left_semi").groupBy(
+        ).cache()
+        _overwrite(delta, f"{table}/deltas", "window_day", "batch_id")
+        days = [r["window_day"] for r in delta.select("window_day").distinct().collect()]
+        delta.unpersist()
+        if not days:
+            return
+        deltas = _read(spark, f"{table}/deltas", ALERT_DELTAS).filter(F.col("window_day").isin(days))
+        alerts = deltas.groupBy(
             *MACHINE, "window_start", "window_day"
         ).agg(
             F.sum("cancelled").cast("bigint").alias("cancelled"),
