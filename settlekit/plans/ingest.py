@@ -107,10 +107,11 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return q.join(bounded_broadcast(committed, MAX_BATCHES), "batch", "left_semi")
 
 
+# Accepted sheet rows are stored in the prints layout, export_file naming the sheet.
 SHEET_ROWS_SCHEMA = (
-    "file_name string, row_no bigint, location string, machine_code bigint, doc_type string, "
+    "row_no bigint, location string, machine_code bigint, doc_type string, "
     "doc_number string, doc_owner string, issued_at timestamp_ntz, applicant string, "
-    "kinship string, print_status string, batch string"
+    "kinship string, print_status string, export_file string, exported_at timestamp_ntz, batch string"
 )
 
 
@@ -121,9 +122,9 @@ def ingest_export_sheets(spark: SparkSession, export_sheets: DataFrame, folder:
     done = loaded_files(spark, folder).select(F.col("export_file").alias("file_name"))
     fresh = export_sheets.join(done, "file_name", "left_anti")
     decoded = decode_export_sheets(fresh)
-    decoded.rows.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(
-        f"{folder}/sheet_rows"
-    )
+    sheets_as_prints(decoded.rows).withColumn("batch", F.lit(batch)).write.mode("append").partitionBy(
+        "batch"
+    ).parquet(f"{folder}/sheet_rows")
     decoded.quarantine.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy(
         "batch"
     ).parquet(f"{folder}/sheet_quarantine")
@@ -135,7 +136,14 @@ def ingest_export_sheets(spark: SparkSession, export_sheets: DataFrame, folder:
     return IngestResult(batch=batch, new_files=files.count())
 
 
+def read_sheet_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    committed = loaded_files(spark, folder).select("batch").distinct()
+    q = spark.read.parquet(f"{folder}/sheet_quarantine")
+    return q.join(bounded_broadcast(committed, MAX_BATCHES), "batch", "left_semi").drop("batch")
+
+
 def read_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted sheet rows of committed batches, in the prints layout."""
     committed = loaded_files(spark, folder).select("batch").distinct()
     try:
         rows = spark.read.schema(SHEET_ROWS_SCHEMA).parquet(f"{folder}/sheet_rows")
@@ -143,6 +151,3 @@ def read_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
         rows = spark.createDataFrame([], SHEET_ROWS_SCHEMA)
     return rows.join(bounded_broadcast(committed, MAX_BATCHES), "batch", "left_semi").drop("batch")
 
-
-def sheet_rows_as_prints(rows: DataFrame) -> DataFrame:
-    return sheets_as_prints(rows)

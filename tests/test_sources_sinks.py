@@ -178,3 +178,17 @@ def test_statement_html_total_last_and_escaped(spark):
     doc = html.render_statement_html(st).first()
     assert doc.rows == 4 and "&lt;A&gt;" in doc.html and "<A>" not in doc.html
     assert doc.html.index("2024-01-04") < doc.html.index("2024-01-06") < doc.html.index('class="total"')
+
+
+def test_sheet_ingestion_is_exactly_once_in_prints_layout(spark, small, workdir):
+    t = Tables.from_folder(spark, small)
+    first = ingest.ingest_export_sheets(spark, t.export_sheets, workdir)
+    again = ingest.ingest_export_sheets(spark, t.export_sheets, workdir)
+    assert first.new_files == t.export_sheets.count() and again.new_files == 0
+    rows = ingest.read_sheet_rows(spark, workdir)
+    assert rows.columns == [f.name for f in schemas.PRINTS.fields]
+    decoded = decode_export_sheets(t.export_sheets)
+    assert rows.count() == decoded.rows.count()
+    q = ingest.read_sheet_quarantine(spark, workdir)
+    assert q.count() == decoded.quarantine.count()
+    assert set(q.columns) >= {"file_name", "line_no", "reason"}
