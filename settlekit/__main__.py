@@ -3,6 +3,7 @@
     python -m settlekit list
     python -m settlekit run settlement_ledger --tables /data/exports --out /data/out/ledger
     python -m settlekit run ledger_csv --tables /data/exports --out /data/out/ledger_csv
+    python -m settlekit merge-registry --tables /data/exports --out /data/registry
 
 The session comes from ``spark-submit`` or the local defaults; checkpoints go to
 ``spark.checkpoint.dir``, which must name a folder every executor can reach.
@@ -18,6 +19,7 @@ from pyspark.sql import SparkSession
 from . import jobs
 from .plans import settlement as S
 from .sinks import html, writers
+from .sources.registry_tables import merge_history, merge_registry
 from .sources.tables import Tables
 
 
@@ -53,11 +55,19 @@ def main(argv=None) -> None:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", required=True, help="output path")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
+    merge = sub.add_parser("merge-registry", help="merge registry snapshots into the current and history tables")
+    merge.add_argument("--tables", required=True)
+    merge.add_argument("--out", required=True, help="folder holding the current/ and history/ tables")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(_job_names() + ["ledger_csv"]))
         return
-    spark = SparkSession.builder.appName(f"settlekit-{args.name}").getOrCreate()
+    spark = SparkSession.builder.appName(f"settlekit-{args.command}").getOrCreate()
+    if args.command == "merge-registry":
+        docs = Tables.from_folder(spark, args.tables).registry_docs
+        merge_registry(spark, docs, f"{args.out}/current")
+        merge_history(spark, docs, f"{args.out}/history")
+        return
     _write(args.name, spark, args.tables, args.out, args.format)
 
 

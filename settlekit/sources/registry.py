@@ -98,14 +98,15 @@ def forms_registry(registry_docs: DataFrame, family: str = "forms", trim: bool =
     ).select("location", "r.machine_code", "r.deploy_date", "r.remove_date")
 
 
-def registry_history(registry_docs: DataFrame) -> DataFrame:
+def registry_history(registry_docs: DataFrame | None, flat: DataFrame | None = None) -> DataFrame:
     """Slowly changing history: one validity interval per distinct record version.
 
     A version starts at the first snapshot whose record differs from the previous
     snapshot holding the key; unchanged re-fetches start nothing. Each key's window
     holds one row per snapshot that carries it, which grows with snapshots, not prints.
+    ``flat`` may give already flattened entries instead of snapshot documents.
     """
-    flat = flatten_registry(registry_docs)
+    flat = flatten_registry(registry_docs) if flat is None else flat
     by_key = Window.partitionBy("family", "location").orderBy("fetched_at", "doc_id")
     rec = F.struct(*RECORD_FIELDS)
     changed = flat.withColumn("prev", F.lag(rec).over(by_key)).filter(

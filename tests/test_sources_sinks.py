@@ -192,3 +192,20 @@ def test_sheet_ingestion_is_exactly_once_in_prints_layout(spark, small, workdir)
     q = ingest.read_sheet_quarantine(spark, workdir)
     assert q.count() == decoded.quarantine.count()
     assert set(q.columns) >= {"file_name", "line_no", "reason"}
+
+
+def test_registry_tables_merge_snapshot_by_snapshot(spark, small, workdir):
+    from settlekit.sources import registry_tables as RT
+
+    docs = Tables.from_folder(spark, small).registry_docs
+    ids = [r.doc_id for r in docs.select("doc_id").orderBy("fetched_at", "doc_id").collect()]
+    for doc_id in ids:
+        one = docs.filter(F.col("doc_id") == doc_id)
+        RT.merge_registry(spark, one, f"{workdir}/current")
+        RT.merge_history(spark, one, f"{workdir}/history")
+    cur = RT.read_latest(spark, f"{workdir}/current", RT.CURRENT_SCHEMA).drop("fetched_at")
+    want = R.load_registry(docs).drop("fetched_at")
+    assert cur.exceptAll(want).count() == 0 and want.exceptAll(cur).count() == 0
+    hist = RT.read_latest(spark, f"{workdir}/history", RT.HISTORY_SCHEMA)
+    want_h = R.registry_history(docs)
+    assert hist.exceptAll(want_h).count() == 0 and want_h.exceptAll(hist).count() == 0
