@@ -60,18 +60,15 @@ def date_spine(
     return spark.range(1).select(F.explode(day_sequence(lo, hi)).alias("day"))
 
 
-def holiday_days(holidays: DataFrame) -> DataFrame:
-    """Distinct holiday days. Joined unhinted: the planner broadcasts the list while its
-    size estimate is under the broadcast threshold and shuffles beyond it."""
-    return holidays.select("day", F.lit(True).alias("is_holiday")).distinct()
-
-
 def with_day_status(df: DataFrame, holidays: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Adds is_holiday and day_status by a broadcast lookup on day."""
-    joined = df.join(holiday_days(holidays), "day", "left").withColumn(
-        "is_holiday", F.coalesce(F.col("is_holiday"), F.lit(False))
-    )
-    return joined.withColumn(
+    """Adds is_holiday and day_status.
+
+    Membership is an IN-subquery (an existence join): repeated holiday rows cannot
+    duplicate panel rows, and the planner broadcasts the holiday list while its size
+    estimate is under the broadcast threshold.
+    """
+    flagged = df.withColumn("is_holiday", F.col("day").isin(holidays.select("day")))
+    return flagged.withColumn(
         "day_status", day_status("day", F.col("is_holiday"), policy.weekly_off)
     )
 
