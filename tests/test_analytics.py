@@ -173,3 +173,56 @@ def test_audit_extract_repeats_under_other_splits(spark, data_root):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert first == again
+
+
+def _python_anomalies(dense_rows, threshold=3.5):
+    by_kiosk = defaultdict(list)
+    for r in dense_rows:
+        by_kiosk[(r.machine_code, r.location)].append(r)
+    flagged = set()
+    for key, rows in by_kiosk.items():
+        active = [r.day for r in rows if r.documents > 0]
+        if not active:
+            continue
+        lo, hi = min(active), max(active)
+        groups = defaultdict(list)
+        for r in rows:
+            if lo <= r.day <= hi:
+                groups[r.day.strftime("%A")].append(r)
+        for wd, g in groups.items():
+            vals = sorted(r.documents for r in g)
+            n = len(vals)
+            if n < 4:
+                continue
+            med = vals[math.ceil(0.5 * n) - 1]
+            dev = sorted(abs(v - med) for v in vals)
+            mad = dev[math.ceil(0.5 * n) - 1]
+            for r in g:
+                score = (r.documents - med) / (1.4826 * mad + 1.0)
+                if abs(score) > threshold:
+                    flagged.add((key[0], key[1], r.day))
+    return flagged
+
+
+def test_volume_anomalies_match_python(spark, t01):
+    from settlekit.plans.forecast import volume_anomalies
+
+    dense = P.densify_daily(t01)
+    got = {(r.machine_code, r.location, r.day) for r in volume_anomalies(dense).collect()}
+    assert got == _python_anomalies(dense.collect())
+
+
+def test_volume_anomalies_flag_a_spike(spark):
+    from settlekit.plans.forecast import volume_anomalies
+
+    # Made-up panel: a steady kiosk with one spike, and a quiet kiosk with a single print.
+    start = dt.date(2024, 1, 1)
+    rows = []
+    for i in range(70):
+        day = start + dt.timedelta(days=i)
+        rows.append((1, "steady", day, 100 if i == 35 else 10 + (i % 3)))
+        rows.append((2, "quiet", day, 1 if i == 20 else 0))
+    dense = spark.createDataFrame(rows, "machine_code long, location string, day date, documents long")
+    got = {(r.machine_code, r.day, r.direction) for r in volume_anomalies(dense).collect()}
+    assert (1, start + dt.timedelta(days=35), "high") in got
+    assert all(code == 1 for code, _, _ in got)
