@@ -209,3 +209,26 @@ def test_registry_tables_merge_snapshot_by_snapshot(spark, small, workdir):
     hist = RT.read_latest(spark, f"{workdir}/history", RT.HISTORY_SCHEMA)
     want_h = R.registry_history(docs)
     assert hist.exceptAll(want_h).count() == 0 and want_h.exceptAll(hist).count() == 0
+
+
+def test_registry_validation_finds_each_defect(spark):
+    # Made-up snapshot with one record per defect and one clean record.
+    forms = {
+        "Hall A": {"code": 1, "name": "n", "DeployDate": "1-1-2024", "RemoveDate": "", "Status": ""},
+        "Hall A ": {"code": 2, "name": "n", "DeployDate": "1-1-2024", "RemoveDate": "", "Status": ""},
+        "Hall B": {"code": 3, "name": "n", "DeployDate": "10-1-2024", "RemoveDate": "5-1-2024", "Status": ""},
+        "Hall C": {"code": 3, "name": "n", "DeployDate": "1-13-2024", "RemoveDate": "", "Status": ""},
+        "Hall D": {"code": 4, "name": "n", "DeployDate": "", "RemoveDate": "", "Status": ""},
+    }
+    import json
+
+    docs = spark.createDataFrame([(7, dt.datetime(2024, 1, 1), json.dumps({"forms": forms}))], schemas.REGISTRY_DOCS)
+    got = {(r.location, r.issue) for r in R.registry_validation(docs).collect()}
+    assert got == {
+        ("Hall A", "trim_collision"),
+        ("Hall A ", "trim_collision"),
+        ("Hall B", "remove_before_deploy"),
+        ("Hall B", "code_reused"),
+        ("Hall C", "code_reused"),
+        ("Hall C", "bad_date"),
+    }
