@@ -264,23 +264,20 @@ def minimum_sensitivity(
     """
     p = settlement_panel(tables, policy)
     aggs = []
-    for m in minimums:
+    for i, m in enumerate(minimums):
         pay = rules.payable(F.col("earned"), F.col("machine_status"), F.col("day_status"), m)
         aggs += [
-            F.coalesce(F.sum(pay), F.lit(0)).cast(MONEY).alias(f"p{len(aggs)}"),
-            F.count_if(pay > F.col("earned")).alias(f"r{len(aggs) + 1}"),
+            F.coalesce(F.sum(pay), F.lit(0)).cast(MONEY).alias(f"payable_{i}"),
+            F.count_if(pay > F.col("earned")).alias(f"raised_{i}"),
         ]
     wide = p.agg(*aggs)
     rows = [
         F.struct(
             rules.money(m).alias("minimum"),
-            F.col(f"p{2 * i}").alias("payable"),
-            F.col(f"r{2 * i + 1}").alias("raised_days"),
+            F.col(f"payable_{i}").alias("payable"),
+            F.col(f"raised_{i}").alias("raised_days"),
         )
         for i, m in enumerate(minimums)
     ]
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
-
-def month_of(ledger: DataFrame) -> DataFrame:
-    return ledger.withColumn("month", month_start("day"))
