@@ -177,3 +177,25 @@ SELECT day, any_value(day_status) AS day_status,
        count(*) FILTER (WHERE machine_status = 'active') AS active_kiosks
 FROM ledger GROUP BY day
 """
+
+KIOSK_SITE_GROUPS = "WITH RECURSIVE " + CLEAN_PRINTS_CTE + """,
+pairs AS (SELECT DISTINCT machine_code, location FROM clean),
+e AS (
+  SELECT 'c' || machine_code AS a, 'l' || location AS b FROM pairs
+  UNION SELECT 'l' || location, 'c' || machine_code FROM pairs
+),
+reach(node, src) AS (
+  SELECT DISTINCT 'c' || machine_code, machine_code FROM pairs
+  UNION
+  SELECT e.b, r.src FROM reach r JOIN e ON e.a = r.node
+),
+label AS (SELECT node, min(src) AS group_id FROM reach GROUP BY node),
+labelled AS (
+  SELECT p.machine_code, p.location, l.group_id
+  FROM pairs p JOIN label l ON l.node = 'c' || p.machine_code
+)
+SELECT machine_code, location, group_id,
+       count(*) OVER (PARTITION BY group_id) AS group_pairs,
+       (SELECT count(DISTINCT x.machine_code) FROM labelled x WHERE x.group_id = labelled.group_id) AS group_codes
+FROM labelled
+"""
