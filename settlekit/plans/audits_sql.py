@@ -199,3 +199,76 @@ SELECT machine_code, location, group_id,
        (SELECT count(DISTINCT x.machine_code) FROM labelled x WHERE x.group_id = labelled.group_id) AS group_codes
 FROM labelled
 """
+
+# Each month settled again from only the rows exported before its close (00:00 on
+# the 6th of the next month), compared with the final monthly payable.
+LATE_FILE_RESTATEMENT = LEDGER_CTES + """,
+kept AS (
+  SELECT *, CAST(issued_at AS DATE) AS day FROM prints
+  WHERE (print_status IS NULL OR print_status <> 'cancelled')
+    AND location IS NOT NULL AND machine_code IS NOT NULL
+    AND doc_type IS NOT NULL AND issued_at IS NOT NULL AND machine_code <> 9999
+),
+c_priced AS (
+  SELECT k.machine_code, k.location, k.day, k.exported_at, coalesce(r.rate, 0) AS rate
+  FROM kept k LEFT JOIN rate_card r ON k.doc_type = r.doc_type
+),
+c_months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM span
+),
+c_sub AS (
+  SELECT m.month, p.* FROM c_months m
+  JOIN c_priced p ON p.exported_at < CAST(m.month + INTERVAL 1 MONTH + INTERVAL 5 DAY AS TIMESTAMP)
+),
+c_daily AS (SELECT month, machine_code, location, day, sum(rate) AS earned FROM c_sub GROUP BY ALL),
+c_span AS (SELECT month, min(day) AS lo, max(day) AS hi FROM c_daily GROUP BY month),
+c_machines AS (SELECT DISTINCT month, machine_code, location FROM c_daily),
+c_days AS (
+  SELECT month, CAST(unnest(generate_series(greatest(lo, month), least(hi, last_day(month)), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM c_span WHERE greatest(lo, month) <= least(hi, last_day(month))
+),
+c_grid AS (
+  SELECT m.month, m.machine_code, m.location, d.day, coalesce(dl.earned, 0) AS earned,
+         CASE WHEN dayofweek(d.day) = 5 THEN 'weekly_off'
+              WHEN d.day IN (SELECT day FROM holidays) THEN 'holiday' ELSE 'working' END AS day_status,
+         CASE WHEN f.location IS NULL THEN NULL
+              WHEN f.deploy_date IS NULL THEN 'inactive'
+              WHEN f.deploy_date <= d.day AND (f.remove_date IS NULL OR d.day <= f.remove_date) THEN 'active'
+              ELSE 'inactive' END AS status
+  FROM c_machines m JOIN c_days d ON d.month = m.month
+  LEFT JOIN c_daily dl ON dl.month = m.month AND dl.machine_code = m.machine_code
+                      AND dl.location = m.location AND dl.day = d.day
+  LEFT JOIN forms_reg f ON f.location = m.location
+),
+c_at_close AS (
+  SELECT machine_code, location, month,
+         sum(CASE WHEN status = 'inactive' THEN 0
+                  WHEN day_status = 'working' AND earned <= 400 THEN 400 ELSE earned END) AS p
+  FROM c_grid GROUP BY ALL
+),
+c_final AS (
+  SELECT machine_code, location, CAST(date_trunc('month', day) AS DATE) AS month, sum(payable) AS p
+  FROM ledger GROUP BY ALL
+),
+c_late AS (
+  SELECT machine_code, location, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS n
+  FROM kept
+  WHERE exported_at >= CAST(date_trunc('month', day) + INTERVAL 1 MONTH + INTERVAL 5 DAY AS TIMESTAMP)
+  GROUP BY ALL
+),
+c_joined AS (
+  SELECT coalesce(a.machine_code, f.machine_code) AS machine_code,
+         coalesce(a.location, f.location) AS location,
+         coalesce(a.month, f.month) AS month,
+         coalesce(a.p, 0) AS pa, coalesce(f.p, 0) AS pf
+  FROM c_at_close a FULL JOIN c_final f
+    ON a.machine_code = f.machine_code AND a.location = f.location AND a.month = f.month
+)
+SELECT j.machine_code, j.location, j.month,
+       CAST(j.pa AS DECIMAL(18,2)) AS payable_at_close, CAST(j.pf AS DECIMAL(18,2)) AS payable_final,
+       CAST(j.pf - j.pa AS DECIMAL(18,2)) AS delta, coalesce(l.n, 0) AS late_rows
+FROM c_joined j LEFT JOIN c_late l
+  ON l.machine_code = j.machine_code AND l.location = j.location AND l.month = j.month
+WHERE j.pf - j.pa <> 0 OR coalesce(l.n, 0) <> 0
+"""
