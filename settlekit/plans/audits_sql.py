@@ -272,3 +272,28 @@ FROM c_joined j LEFT JOIN c_late l
   ON l.machine_code = j.machine_code AND l.location = j.location AND l.month = j.month
 WHERE j.pf - j.pa <> 0 OR coalesce(l.n, 0) <> 0
 """
+
+VOLUME_ANOMALIES = LEDGER_CTES + """,
+rng AS (SELECT machine_code, location, min(day) AS lo, max(day) AS hi FROM ledger WHERE documents > 0 GROUP BY ALL),
+active AS (
+  SELECT l.machine_code, l.location, l.day, strftime(l.day, '%A') AS weekday, l.documents
+  FROM ledger l JOIN rng r USING (machine_code, location) WHERE l.day BETWEEN r.lo AND r.hi
+),
+med AS (
+  SELECT machine_code, location, weekday, quantile_disc(documents, 0.5) AS expected, count(*) AS days
+  FROM active GROUP BY ALL
+),
+dev AS (
+  SELECT a.*, m.expected, m.days, abs(a.documents - m.expected) AS absdev
+  FROM active a JOIN med m USING (machine_code, location, weekday)
+),
+mad AS (SELECT machine_code, location, weekday, quantile_disc(absdev, 0.5) AS mad FROM dev GROUP BY ALL),
+scored AS (
+  SELECT d.*, m.mad, (d.documents - d.expected) / (1.4826 * m.mad + 1.0) AS score
+  FROM dev d JOIN mad m USING (machine_code, location, weekday)
+)
+SELECT machine_code, location, day, weekday, CAST(documents AS BIGINT) AS documents,
+       CAST(expected AS DOUBLE) AS expected, CAST(mad AS DOUBLE) AS mad, round(score, 3) AS score,
+       CASE WHEN score > 0 THEN 'high' ELSE 'low' END AS direction
+FROM scored WHERE abs(score) > 3.5 AND days >= 4
+"""
