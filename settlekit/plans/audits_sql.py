@@ -297,3 +297,18 @@ SELECT machine_code, location, day, weekday, CAST(documents AS BIGINT) AS docume
        CASE WHEN score > 0 THEN 'high' ELSE 'low' END AS direction
 FROM scored WHERE abs(score) > 3.5 AND days >= 4
 """
+
+# Exact quantiles at rank ceil(q * n); the estimates must land within the allowed
+# rank tolerance of these, and do exactly for groups this small.
+APPROX_EARNED_QUANTILES = LEDGER_CTES + """,
+ranked AS (
+  SELECT machine_code, location, earned,
+         row_number() OVER (PARTITION BY machine_code, location ORDER BY earned) AS rk,
+         count(*) OVER (PARTITION BY machine_code, location) AS n
+  FROM ledger
+)
+SELECT machine_code, location, max(n) AS days,
+       max(earned) FILTER (WHERE rk = CAST(ceil(0.5 * n) AS BIGINT)) AS p50,
+       max(earned) FILTER (WHERE rk = CAST(ceil(0.9 * n) AS BIGINT)) AS p90
+FROM ranked GROUP BY machine_code, location
+"""
