@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.panel import materialize
+
 
 MACHINE = ["machine_code", "location"]
 HALF_LIFE_DAYS = 14.0
@@ -38,6 +40,8 @@ def forecast_documents(dense: DataFrame, as_of=None, horizon: int = HORIZON) ->
     default ``as_of`` is the panel's last day; only rows up to ``as_of`` are used, and
     only kiosks active on ``as_of`` (their last document day) are forecast.
     """
+    # The panel feeds several aggregates below; read it once from a checkpoint.
+    dense = materialize(dense.select(*MACHINE, "day", "documents"))
     last = dense.agg(F.max("day")).scalar() if as_of is None else F.lit(as_of).cast("date")
     train = dense.filter(F.col("day") <= last).withColumn("wd", _weekday())
     docs = F.col("documents").cast("double")
