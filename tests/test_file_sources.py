@@ -83,3 +83,14 @@ def test_registry_files(spark, workdir):
     docs = read_registry_files(spark, workdir, "*.json")
     reg = load_registry(docs).collect()
     assert [(r.location, r.machine_code, r.deploy_date) for r in reg] == [("Hall A ", 5, dt.date(2024, 1, 1))]
+
+
+def test_scan_parquet_and_json_exports(spark, small, workdir):
+    from settlekit.sources.tables import read_prints
+
+    prints = read_prints(spark, f"{small}/prints.parquet")
+    prints.write.parquet(os.path.join(workdir, "pq"))
+    prints.write.json(os.path.join(workdir, "js"))
+    for fmt, folder in (("parquet", "pq"), ("json", "js")):
+        got = scan_exports(spark, os.path.join(workdir, folder), fmt)
+        assert got.exceptAll(prints).count() == 0 and prints.exceptAll(got).count() == 0
