@@ -22,15 +22,16 @@ def rename_headers(df: DataFrame, mapping: dict[str, str] = ENGLISH_BY_ARABIC) -
 
 
 def scan_exports(
-    spark: SparkSession, path: str, fmt: str = "csv", glob: str | None = None
+    spark: SparkSession, path: str, fmt: str = "csv", glob: str | None = None, options: dict | None = None
 ) -> DataFrame:
     """All export files under ``path`` (optionally matching ``glob``) as print rows.
 
     CSV is read as text with its header row, renamed from Arabic and typed; rows
     whose code or issue time does not parse keep NULL there and are left for
-    cleaning to drop. ``export_file`` is the source file name.
+    cleaning to drop. ``export_file`` is the source file name. ``options`` go to the
+    reader (for example a timestamp format for JSON exports).
     """
-    reader = spark.read
+    reader = spark.read.options(**(options or {}))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if fmt == "csv":

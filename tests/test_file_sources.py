@@ -90,7 +90,8 @@ def test_scan_parquet_and_json_exports(spark, small, workdir):
 
     prints = read_prints(spark, f"{small}/prints.parquet")
     prints.write.parquet(os.path.join(workdir, "pq"))
-    prints.write.json(os.path.join(workdir, "js"))
+    micros = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    prints.write.options(**micros).json(os.path.join(workdir, "js"))
     for fmt, folder in (("parquet", "pq"), ("json", "js")):
-        got = scan_exports(spark, os.path.join(workdir, folder), fmt)
+        got = scan_exports(spark, os.path.join(workdir, folder), fmt, options=micros)
         assert got.exceptAll(prints).count() == 0 and prints.exceptAll(got).count() == 0
