@@ -101,6 +101,8 @@ def search_shards(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"], dtype="int64")
 
     keys = ("size", "shard", "block")
+    # Both sides stem from the same table; new column identities keep them apart.
+    queries = queries.select(*[F.col(c).alias(c) for c in queries.columns])
     return queries.groupBy(*keys).cogroup(vectors.groupBy(*keys)).applyInPandas(search, FOUND)
 
 
