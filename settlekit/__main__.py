@@ -2,6 +2,7 @@
 
     python -m settlekit list
     python -m settlekit run settlement_ledger --tables /data/exports --out /data/out/ledger
+    python -m settlekit run month_settlement_backfill --month 2024-02 --tables /data/exports --out /data/out/ledger
     python -m settlekit run ledger_csv --tables /data/exports --out /data/out/ledger_csv
     python -m settlekit merge-registry --tables /data/exports --out /data/registry
 
@@ -30,10 +31,14 @@ def _job_names() -> list[str]:
     )
 
 
-def _write(name: str, spark: SparkSession, tables_dir: str, out: str, fmt: str) -> None:
+def _write(name: str, spark: SparkSession, tables_dir: str, out: str, fmt: str, month: str | None = None) -> None:
     t = Tables.from_folder(spark, tables_dir)
     if name == "settlement_ledger":
         writers.write_ledger(S.settlement_ledger(t), out, fmt)
+    elif name == "month_settlement_backfill":
+        if not month:
+            raise SystemExit("month_settlement_backfill needs --month, for example 2024-02")
+        writers.write_ledger(S.month_settlement_backfill(t, month), out, fmt, backfill=True)
     elif name == "machine_statements":
         writers.write_statements(S.machine_statements(S.settlement_ledger(t)), out)
     elif name == "ledger_csv":
@@ -55,6 +60,7 @@ def main(argv=None) -> None:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", required=True, help="output path")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
+    run.add_argument("--month", help="month to settle again (yyyy-MM), for month_settlement_backfill")
     merge = sub.add_parser("merge-registry", help="merge registry snapshots into the current and history tables")
     merge.add_argument("--tables", required=True)
     merge.add_argument("--out", required=True, help="folder holding the current/ and history/ tables")
@@ -68,7 +74,7 @@ def main(argv=None) -> None:
         merge_registry(spark, docs, f"{args.out}/current")
         merge_history(spark, docs, f"{args.out}/history")
         return
-    _write(args.name, spark, args.tables, args.out, args.format)
+    _write(args.name, spark, args.tables, args.out, args.format, args.month)
 
 
 if __name__ == "__main__":

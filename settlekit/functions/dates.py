@@ -34,11 +34,12 @@ def parse_day_first(text: Column | str) -> Column:
     """Parse registry dates written day first, padded or not (``5-1-2024``, ``05-01-2024``).
 
     Empty text means unknown and becomes NULL. Any other text that is not a valid date
-    raises under ANSI mode, so a mistyped date stops the job instead of silently
-    reading as "never removed".
+    stops the job, whatever the session's ANSI setting, instead of silently reading as
+    "never removed".
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.to_date(F.nullif(c, F.lit("")), "d-M-yyyy")
+    wrong = F.raise_error(F.concat(F.lit("not a day-first date: "), c)).cast("date")
+    return F.when(c != "", F.coalesce(F.try_to_date(c, "d-M-yyyy"), wrong))
 
 
 def is_day_first_date(text: Column | str) -> Column:

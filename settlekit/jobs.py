@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from .operators.cleaning import clean_prints as clean
 from .operators.counts import distinct_machines as machines
 from .operators.graph import bipartite_components, component_summary
+from .operators.panel import materialize
 from .operators.sampling import stratified_sample, uniform_draw
 from .plans import audits as A
 from .plans import settlement as S
@@ -26,13 +27,15 @@ from .plans.ingest import ingest_prints as load
 from .plans.ingest import read_documents
 from .plans.restatement import late_file_restatement as restate
 from .session import scratch_path
+from .sinks.html import arabic_labels, write_html
 from .sinks.html import render_location_html as render
 from .sinks.html import render_statement_html as render_statements
-from .sinks.writers import read_ledger_csv, write_ledger_csv
+from .sinks.writers import read_ledger, read_ledger_csv, write_ledger, write_ledger_csv
 from .sources import registry as R
-from .sources.sheets import decode_export_sheets
+from .sources.sheets import decode_export_sheets, sheets_as_prints
 from .sources.sheets import union_exports as union
 from .sources.tables import Tables
+from .sources.workbooks import decode_workbooks
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -372,6 +375,47 @@ def late_file_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return restate(_t(spark, folder))
 
 
+# Deliveries as received: workbooks and registry files with Arabic values.
+
+def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed and coded print rows of Excel export workbooks.
+
+    Rows and whole workbooks that can't be read are stored with file, row and reason in a
+    quarantine folder beside the accepted rows, under the checkpoint root.
+    """
+    target = scratch_path(spark, "workbooks")
+    files = spark.read.parquet(f"{folder}/export_workbooks.parquet").select(F.col("file_name").alias("path"), "content")
+    decoded = decode_workbooks(files)
+    decoded.quarantine.write.parquet(f"{target}/quarantine")
+    decoded.rows.write.parquet(f"{target}/rows")
+    return spark.read.parquet(f"{target}/rows")
+
+
+def _delivery(spark: SparkSession, folder: str) -> Tables:
+    """The settlement inputs of a delivery: its workbooks' rows and its registry files."""
+    registry = spark.read.parquet(f"{folder}/registry_files.parquet").select(
+        F.col("file_name").alias("doc_id"), F.col("received_at").alias("fetched_at"), "body"
+    )
+    return dataclasses.replace(
+        _t(spark, folder), prints=sheets_as_prints(ingest_workbooks(spark, folder)), registry_docs=registry
+    )
+
+
+def workbook_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Settle a delivery of workbooks and registry files; the ledger is stored by month."""
+    target = scratch_path(spark, "workbook_ledger")
+    ledger = S.settlement_ledger(_delivery(spark, folder))
+    write_ledger(ledger, target)
+    return read_ledger(spark, target).select(*ledger.columns)
+
+
+def arabic_settlement_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide report of a delivery with Arabic labels; also stored as HTML for printing."""
+    report = materialize(arabic_labels(S.settlement_report(_delivery(spark, folder))))
+    write_html(render(report), scratch_path(spark, "arabic_report"))
+    return report
+
+
 # Graph, sampling, forecasting and anomalies.
 
 def kiosk_site_groups(spark: SparkSession, folder: str) -> DataFrame:

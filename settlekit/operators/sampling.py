@@ -12,8 +12,8 @@ smallest u is located instead from the distribution of u:
 3. Rows with u < lo are taken outright; inside the band, which holds only about
    12 sqrt(k) rows, a window ranks rows and takes the remaining k - count(u < lo).
 
-Strata where the band misses the k-th value (a 6-sigma event) are ranked in full,
-so the result is exact in every case.
+Strata where the band misses the k-th value (a 6-sigma event), including those without
+any candidate, are ranked in full, so the result is exact in every case.
 """
 
 from __future__ import annotations
@@ -23,11 +23,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import bounded_broadcast
 from .panel import materialize
 
-# Strata are kiosks; the per-stratum threshold table is broadcast below this size.
-MAX_BROADCAST_STRATA = 2_000_000
 SIGMAS = 6.0
 
 
@@ -60,7 +57,7 @@ def stratified_sample(
         F.greatest(F.lit(0.0), (k - slack) / F.col("_r")).alias("_lo"),
         F.least(F.lit(1.0), (k + slack) / F.col("_r")).alias("_hi"),
     )
-    stats = bounded_broadcast(materialize(stats), MAX_BROADCAST_STRATA)
+    stats = materialize(stats)
 
     candidates = materialize(
         drawn.join(stats, strata).filter((F.col("_u") < F.col("_hi")) | (F.col("_hi") >= 1.0))
@@ -69,10 +66,15 @@ def stratified_sample(
     per_stratum = candidates.groupBy(*strata).agg(
         F.count_if(below).alias("_below"), F.count_if(~below).alias("_band")
     )
-    checked = per_stratum.join(stats.select(*strata, "_k"), strata).withColumn(
-        "_need", F.col("_k") - F.col("_below")
+    # From all strata: one without a candidate has no row in per_stratum.
+    found = F.coalesce("_below", F.lit(0)), F.coalesce("_band", F.lit(0))
+    checked = materialize(
+        stats.select(*strata, "_k").join(per_stratum, strata, "left").select(
+            *strata, "_k", (F.col("_k") - found[0]).alias("_need"), found[1].alias("_band")
+        )
     )
-    ok = checked.filter((F.col("_need") >= 0) & (F.col("_need") <= F.col("_band")))
+    hit = (F.col("_need") >= 0) & (F.col("_need") <= F.col("_band"))
+    ok = checked.filter(hit)
 
     band = candidates.filter(~below).join(ok.select(*strata, "_need"), strata)
     ranked = band.withColumn(
@@ -80,19 +82,18 @@ def stratified_sample(
     ).filter(F.col("_pos") <= F.col("_need"))
     taken = candidates.filter(below).join(ok.select(*strata), strata, "left_semi")
 
-    failed = checked.filter(~((F.col("_need") >= 0) & (F.col("_need") <= F.col("_band"))))
+    cols = rows.columns
+    sample = taken.select(*cols).unionByName(ranked.select(*cols))
+    failed = checked.filter(~hit)
+    if failed.isEmpty():
+        return sample
     # Rows are drawn again with the same seeded expression over the same scan, so
     # each row gets the u it had in the candidate pass.
     full = drawn.join(failed.select(*strata, "_k"), strata).withColumn(
         "_pos", F.row_number().over(Window.partitionBy(*strata).orderBy("_u"))
     ).filter(F.col("_pos") <= F.col("_k"))
 
-    cols = rows.columns
-    return (
-        taken.select(*cols)
-        .unionByName(ranked.select(*cols))
-        .unionByName(full.select(*cols))
-    )
+    return sample.unionByName(full.select(*cols))
 
 
 def sample_size(r: int, fraction: float) -> int:

@@ -61,13 +61,13 @@ def approx_distinct_owners(tables: Tables, policy: Policy = DEFAULT_POLICY) -> D
     """Estimated distinct document owners per location and month.
 
     A DataSketches HLL sketch (lgK 14, relative standard error under 1%) is built per
-    group in each task and merged after the shuffle: only fixed-size sketches move,
+    group over hashes, which also count empty names, and merged after the shuffle: only fixed-size sketches move,
     never the owner names, and the hot location costs no more than any other.
     """
     rows = kept_prints(tables, policy).filter(F.col("doc_owner").isNotNull())
     return rows.groupBy("location", month_start("day").alias("month")).agg(
         F.count("*").alias("rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("doc_owner", 14)).cast("double").alias("owners_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("doc_owner"), 14)).cast("double").alias("owners_est"),
     )
 
 
@@ -76,7 +76,7 @@ def approx_distinct_documents(tables: Tables, policy: Policy = DEFAULT_POLICY) -
     rows = kept_prints(tables, policy).filter(F.col("doc_number").isNotNull())
     return rows.groupBy(month_start("day").alias("month")).agg(
         F.count("*").alias("rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("doc_number", 16)).cast("double").alias("documents_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("doc_number"), 16)).cast("double").alias("documents_est"),
     )
 
 

@@ -107,14 +107,15 @@ def weekday_mean_baseline(dense: DataFrame, as_of, horizon: int = HORIZON) -> Da
     )
 
 
-def volume_anomalies(dense: DataFrame, threshold: float = 3.5) -> DataFrame:
+def volume_anomalies(dense: DataFrame, threshold: float = 3.5, min_days: int = 4) -> DataFrame:
     """Kiosk-days whose count is far from the kiosk's usual count on that weekday.
 
     Only days inside the kiosk's own active range (first to last document day) are
     scored. The usual count is the median over those same-weekday days and the
     spread is the median absolute deviation (scaled to a standard deviation, plus
     one document so that quiet kiosks are not flagged for single prints). A day is
-    flagged when |count - median| / spread exceeds ``threshold``.
+    flagged when |count - median| / spread exceeds ``threshold``. A weekday on which the
+    kiosk has fewer than ``min_days`` scored days has no usual count yet and isn't judged.
     """
     rng = dense.filter(F.col("documents") > 0).groupBy(*MACHINE).agg(
         F.min("day").alias("first_day"), F.max("day").alias("last_day")
@@ -136,7 +137,7 @@ def volume_anomalies(dense: DataFrame, threshold: float = 3.5) -> DataFrame:
         "score",
         (F.col("documents") - F.col("expected")) / (F.lit(1.4826) * F.col("mad") + F.lit(1.0)),
     )
-    return scored.filter((F.abs("score") > threshold) & (F.col("days") >= 4)).select(
+    return scored.filter((F.abs("score") > threshold) & (F.col("days") >= min_days)).select(
         *MACHINE,
         "day",
         "weekday",

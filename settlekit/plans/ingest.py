@@ -3,7 +3,8 @@
 Layout under a table folder:
 
     documents/batch=<id>/day=<date>/...   cleaned rows, personal columns removed
-    quarantine/batch=<id>/...             rows with a NULL key, with the reason
+    quarantine/batch=<id>/...             rows with a NULL key and the reason, without
+                                          personal columns
     sheet_quarantine/batch=<id>/...       undecodable sheet lines
     manifest/batch=<id>/...               export files of the batch; written last
 
@@ -22,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..operators import cleaning
+from ..operators.panel import materialize
 from ..policy import DEFAULT_POLICY, Policy
 from ..schemas import CLEAN_PRINTS_COLUMNS
-from ..session import bounded_broadcast
 from ..sources.sheets import decode_export_sheets, sheets_as_prints
 
 DOCUMENTS_SCHEMA = (
@@ -33,9 +34,6 @@ DOCUMENTS_SCHEMA = (
 )
 MANIFEST_SCHEMA = "export_file string, rows bigint, batch string"
 
-# One batch per load run; far below this in any deployment.
-MAX_BATCHES = 1_000_000
-
 
 @dataclass(frozen=True)
 class IngestResult:
@@ -43,11 +41,18 @@ class IngestResult:
     new_files: int
 
 
-def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, empty before its first load; any other trouble is raised."""
     try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/manifest")
-    except AnalysisException:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return _stored(spark, f"{folder}/manifest", MANIFEST_SCHEMA)
 
 
 def loaded_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,52 +64,49 @@ def ingest_prints(
 ) -> IngestResult:
     """Append the rows of export files not loaded yet; quarantine NULL-key rows.
 
-    Cancelled and test-kiosk rows are dropped, not quarantined. The anti-join
-    against the manifest is keyed by file name, so only unseen files are read on.
+    Cancelled and test-kiosk rows are dropped, not quarantined, whatever keys they lack.
+    The anti-join against the manifest is keyed by file name, so only unseen files are
+    read on; what they hold is narrowed to the stored columns before it is used twice.
     """
     batch = uuid.uuid4().hex
     fresh = prints.join(loaded_files(spark, folder).select("export_file"), "export_file", "left_anti")
-    staged = fresh.withColumn("reason", cleaning.null_key_reason())
+    files = materialize(fresh.groupBy("export_file").agg(F.count("*").alias("rows")).withColumn("batch", F.lit(batch)))
+    paid = cleaning.drop_test_machines(
+        cleaning.drop_cancelled(fresh, policy.cancelled_statuses), policy.test_machines
+    )
+    staged = cleaning.strip_personal_data(paid).withColumn("reason", cleaning.null_key_reason())
 
     docs = cleaning.clean_prints(staged.filter(F.col("reason").isNull()), policy)
     (
+        # A few files of even size for each day, however many tasks read the exports.
         docs.withColumn("batch", F.lit(batch))
-        .sortWithinPartitions("day")
+        .hint("rebalance", "day")
         .write.mode("append")
         .partitionBy("batch", "day")
         .parquet(f"{folder}/documents")
     )
     (
         staged.filter(F.col("reason").isNotNull())
-        .select("reason", *prints.columns)
         .withColumn("batch", F.lit(batch))
         .write.mode("append")
         .partitionBy("batch")
         .parquet(f"{folder}/quarantine")
     )
-    files = fresh.groupBy("export_file").agg(F.count("*").alias("rows")).withColumn(
-        "batch", F.lit(batch)
-    )
     files.coalesce(1).write.mode("append").partitionBy("batch").parquet(f"{folder}/manifest")
     return IngestResult(batch=batch, new_files=files.count())
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The loaded documents of committed batches, in the clean_prints layout."""
-    try:
-        docs = spark.read.schema(DOCUMENTS_SCHEMA).option("basePath", f"{folder}/documents").parquet(
-            f"{folder}/documents"
-        )
-    except AnalysisException:
-        return spark.createDataFrame([], DOCUMENTS_SCHEMA).select(*CLEAN_PRINTS_COLUMNS)
+    docs = _stored(spark, f"{folder}/documents", DOCUMENTS_SCHEMA)
     committed = loaded_files(spark, folder).select("batch").distinct()
-    return docs.join(bounded_broadcast(committed, MAX_BATCHES), "batch", "left_semi").select(*CLEAN_PRINTS_COLUMNS)
+    return docs.join(committed, "batch", "left_semi").select(*CLEAN_PRINTS_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     committed = loaded_files(spark, folder).select("batch").distinct()
     q = spark.read.parquet(f"{folder}/quarantine")
-    return q.join(bounded_broadcast(committed, MAX_BATCHES), "batch", "left_semi")
+    return q.join(committed, "batch", "left_semi")
 
 
 # Accepted sheet rows are stored in the prints layout, export_file naming the sheet.
@@ -139,15 +141,12 @@ def ingest_export_sheets(spark: SparkSession, export_sheets: DataFrame, folder:
 def read_sheet_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     committed = loaded_files(spark, folder).select("batch").distinct()
     q = spark.read.parquet(f"{folder}/sheet_quarantine")
-    return q.join(bounded_broadcast(committed, MAX_BATCHES), "batch", "left_semi").drop("batch")
+    return q.join(committed, "batch", "left_semi").drop("batch")
 
 
 def read_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted sheet rows of committed batches, in the prints layout."""
     committed = loaded_files(spark, folder).select("batch").distinct()
-    try:
-        rows = spark.read.schema(SHEET_ROWS_SCHEMA).parquet(f"{folder}/sheet_rows")
-    except AnalysisException:
-        rows = spark.createDataFrame([], SHEET_ROWS_SCHEMA)
-    return rows.join(bounded_broadcast(committed, MAX_BATCHES), "batch", "left_semi").drop("batch")
+    rows = _stored(spark, f"{folder}/sheet_rows", SHEET_ROWS_SCHEMA)
+    return rows.join(committed, "batch", "left_semi").drop("batch")
 

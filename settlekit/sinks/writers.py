@@ -1,8 +1,8 @@
 """Writers for settlement outputs.
 
 Every writer overwrites what it owns, so a rerun after a stop replaces output rather
-than appending a second copy. Partitioned writers use dynamic partition overwrite:
-only the partitions present in the new data are replaced.
+than appending a second copy. A whole ledger replaces the whole table, months that are no
+longer in it included; only a backfill replaces single months.
 """
 
 from __future__ import annotations
@@ -16,14 +16,17 @@ from ..schemas import MONEY
 MACHINE = ["machine_code", "location"]
 
 
-def write_ledger(ledger: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Ledger as a table partitioned by month; rewriting a month replaces only that month."""
+def write_ledger(ledger: DataFrame, path: str, fmt: str = "parquet", backfill: bool = False) -> None:
+    """Ledger as a table partitioned by month.
+
+    The table is replaced as a whole; a ``backfill`` replaces only the months it holds.
+    """
     (
         ledger.withColumn("month", month_start("day"))
         .repartition("month", "machine_code")
         .sortWithinPartitions("month", *MACHINE, "day")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "dynamic" if backfill else "static")
         .partitionBy("month")
         .format(fmt)
         .save(path)
@@ -38,7 +41,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=())
     """Whole-table overwrite (report, totals, summaries, redacted copies)."""
     w = df.write.mode("overwrite").format(fmt)
     if partition_by:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        w = w.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     w.save(path)
 
 
@@ -75,20 +78,27 @@ CSV_SCHEMA = (
     "day_name string, day_status string, machine_status string, payable decimal(18,2)"
 )
 
+#: How values are written, so that reading gives them back exactly.
+_CSV_VALUES = {
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def write_ledger_csv(ledger: DataFrame, path: str) -> None:
-    """CSV with a header row, UTF-8, fields quoted when they hold a comma or quote.
+    """CSV with a header row, UTF-8, fields quoted when they hold a comma, quote or line end.
 
-    Surrounding spaces are kept: locations are compared exactly downstream.
+    Surrounding spaces are kept, and empty text stays apart from a missing value (``\\N``):
+    locations are compared exactly downstream.
     """
     (
         ledger_csv_frame(ledger)
         .write.mode("overwrite")
         .option("header", True)
         .option("encoding", "UTF-8")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(**_CSV_VALUES)
         .csv(path)
     )
 
@@ -98,9 +108,6 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(CSV_SCHEMA)
         .option("header", True)
         .option("encoding", "UTF-8")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
+        .options(**_CSV_VALUES, multiLine=True, mode="FAILFAST")
         .csv(path)
     )

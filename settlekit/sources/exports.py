@@ -1,8 +1,8 @@
 """Scanning export files and registry files straight from storage.
 
 Exports arrive as files with Arabic headers (CSV) or with English column names
-(Parquet, JSON). Every file matching a glob is read in one scan; CSV headers are
-mapped to the print columns by name and typed with the same rules as pasted sheets.
+(Parquet, JSON). Every file matching a glob is read in one scan; each CSV file's own
+header maps its columns, and rows are typed with the same rules as pasted sheets.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from .sheets import ARABIC_HEADERS, parse_code, parse_issue_time
+from .sheets import ARABIC_HEADERS, DecodedSheets, code_values, decode_export_sheets, sheets_as_prints
 
 ENGLISH_BY_ARABIC = {v: k for k, v in ARABIC_HEADERS.items()}
 
@@ -21,46 +21,32 @@ def rename_headers(df: DataFrame, mapping: dict[str, str] = ENGLISH_BY_ARABIC) -
     return df.withColumnsRenamed({c: mapping[c.strip()] for c in df.columns if c.strip() in mapping})
 
 
+def scan_csv_exports(spark: SparkSession, path: str, glob: str | None = None) -> DecodedSheets:
+    """Typed, coded rows of all CSV exports under ``path``, and the lines that can't be typed.
+
+    Every file is read by its own header, so files may differ in the order of columns.
+    """
+    files = spark.read.text(path, wholetext=True, pathGlobFilter=glob).select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1).alias("file_name"), F.col("value").alias("sheet_text")
+    )
+    decoded = decode_export_sheets(files)
+    return DecodedSheets(rows=code_values(decoded.rows), quarantine=decoded.quarantine)
+
+
 def scan_exports(
     spark: SparkSession, path: str, fmt: str = "csv", glob: str | None = None, options: dict | None = None
 ) -> DataFrame:
     """All export files under ``path`` (optionally matching ``glob``) as print rows.
 
-    CSV is read as text with its header row, renamed from Arabic and typed; rows
-    whose code or issue time does not parse keep NULL there and are left for
-    cleaning to drop. ``export_file`` is the source file name. ``options`` go to the
-    reader (for example a timestamp format for JSON exports).
+    CSV files go through ``scan_csv_exports``, which also gives the lines left out here.
+    ``export_file`` is the source file name. ``options`` go to the reader of the other
+    formats (for example a timestamp format for JSON exports).
     """
+    if fmt == "csv":
+        return sheets_as_prints(scan_csv_exports(spark, path, glob).rows)
     reader = spark.read.options(**(options or {}))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if fmt == "csv":
-        raw = (
-            reader.option("header", True)
-            .option("inferSchema", False)
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
-        named = rename_headers(raw)
-        missing = [c for c in ARABIC_HEADERS if c not in named.columns]
-        for c in missing:
-            named = named.withColumn(c, F.lit(None).cast("string"))
-        typed = named.select(
-            F.regexp_extract(F.trim("row_no"), r"^([0-9]+)", 1).try_cast("bigint").alias("row_no"),
-            F.nullif("location", F.lit("")).alias("location"),
-            parse_code(F.col("machine_code")).alias("machine_code"),
-            *[
-                F.nullif(c, F.lit("")).alias(c)
-                for c in ("doc_type", "doc_number", "doc_owner")
-            ],
-            parse_issue_time(F.col("issued_at")).alias("issued_at"),
-            *[F.nullif(c, F.lit("")).alias(c) for c in ("applicant", "kinship", "print_status")],
-            F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1).alias("export_file"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
-        )
-        return typed
     return reader.schema(schemas.PRINTS).format(fmt).load(path)
 
 

@@ -14,15 +14,25 @@ from .. import schemas
 from ..functions.dates import is_day_first_date, parse_day_first
 from ..operators.ordering import global_position
 
+#: Family names as registry keepers write them, and their codes.
+FAMILIES = {"استمارات": "forms", "شهادات": "certificates", "قيدعائلى": "family_records"}
+
 RECORD_FIELDS = ("machine_code", "name", "deploy_date", "remove_date", "status")
 
 
 def flatten_entries(registry_docs: DataFrame) -> DataFrame:
-    """One row per (document, family, location) entry, dates still as text."""
-    body = F.from_json("body", schemas.REGISTRY_BODY)
+    """One row per (document, family, location) entry, dates still as text.
+
+    Arabic family names become their codes. A snapshot that isn't valid JSON, such as a
+    file cut off on its way, stops the job: skipping it would bring older records back.
+    """
+    damaged = F.raise_error(F.concat(F.lit("damaged registry snapshot: "), F.col("doc_id").cast("string")))
+    parsed = F.from_json("body", schemas.REGISTRY_BODY)
+    body = F.when(F.col("body").isNotNull(), F.coalesce(parsed, damaged.cast(schemas.REGISTRY_BODY)))
+    codes = F.create_map(*[F.lit(x) for pair in FAMILIES.items() for x in pair])
     families = registry_docs.select(
         "doc_id", "fetched_at", F.explode(body).alias("family", "entries")
-    )
+    ).withColumn("family", F.coalesce(F.element_at(codes, F.col("family")), F.col("family")))
     return families.select(
         "doc_id",
         "fetched_at",

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixtures import D, GOLDEN_REGISTRY, make_tables
+from settlekit.operators.cleaning import drop_cancelled, drop_test_machines
+from settlekit.schemas import PERSONAL_COLUMNS
 from settlekit import schemas
 from settlekit.plans import ingest
 from settlekit.plans import settlement as S
@@ -115,11 +117,12 @@ def test_ingest_is_exactly_once(spark, small, workdir):
     clean = S.documents(t)
     assert loaded.exceptAll(clean).count() == 0 and clean.exceptAll(loaded).count() == 0
     q = ingest.read_quarantine(spark, workdir)
-    nulls = t.prints.filter(
+    nulls = drop_test_machines(drop_cancelled(t.prints)).filter(
         F.col("location").isNull() | F.col("machine_code").isNull()
         | F.col("doc_type").isNull() | F.col("issued_at").isNull()
     ).count()
     assert q.count() == nulls
+    assert not set(PERSONAL_COLUMNS) & set(q.columns)
 
 
 def test_uncommitted_batch_is_ignored(spark, small, workdir):
@@ -135,6 +138,8 @@ def test_uncommitted_batch_is_ignored(spark, small, workdir):
 
 def test_csv_round_trip_keeps_awkward_locations(spark, workdir):
     spec = [(1001, ' Mall, "A" ', D(2024, 1, 4), "form_50", "printed", 2),
+            (1003, "", D(2024, 1, 4), "form_50", "printed", 2),
+            (1004, "two\nlines", D(2024, 1, 4), "form_50", "printed", 2),
             (1002, "سوق_الأحد", D(2024, 1, 5), "form_125", "printed", 1)]
     ledger = S.settlement_ledger(make_tables(spark, spec, {}))
     writers.write_ledger_csv(ledger, f"{workdir}/csv")
@@ -149,12 +154,16 @@ def test_month_overwrite_leaves_other_months(spark, workdir):
     t = make_tables(spark, spec, GOLDEN_REGISTRY)
     writers.write_ledger(S.settlement_ledger(t), f"{workdir}/ledger")
     feb = S.month_settlement_backfill(t, "2024-02")
-    writers.write_ledger(feb, f"{workdir}/ledger")
+    writers.write_ledger(feb, f"{workdir}/ledger", backfill=True)
     back = spark.read.parquet(f"{workdir}/ledger")
     assert back.filter("month = '2024-01-01'").count() == 2
     assert back.filter("month = '2024-02-01'").count() == 29
-    writers.write_ledger(feb, f"{workdir}/ledger")
+    writers.write_ledger(feb, f"{workdir}/ledger", backfill=True)
     assert spark.read.parquet(f"{workdir}/ledger").count() == 31
+    # A whole ledger over a shorter span leaves nothing of the longer one.
+    short = make_tables(spark, spec[:1], GOLDEN_REGISTRY)
+    writers.write_ledger(S.settlement_ledger(short), f"{workdir}/ledger")
+    assert spark.read.parquet(f"{workdir}/ledger").count() == 1
 
 
 def test_statements_one_folder_per_machine(spark, workdir):
