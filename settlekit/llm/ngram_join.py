@@ -87,6 +87,7 @@ class Threshold:
 def slice_keys(grams: np.ndarray, threshold: Threshold) -> np.ndarray:
     """Hashes of a set's slices, for its own size class and the one below.
 
+    The last eight bits of a hash are the size class that it is for.
     Empty slices are left out unless they could be the only ones that a similar set shares.
     """
     keys = []
@@ -104,7 +105,7 @@ def slice_keys(grams: np.ndarray, threshold: Threshold) -> np.ndarray:
             full = np.arange(n)
         totals = sums[ends[full + 1]] - sums[ends[full]]
         label = (full.astype("uint64") + np.uint64(c << 32)) * _MIX[0]
-        keys.append((totals ^ label) * _MIX[1])
+        keys.append((totals ^ label) * _MIX[1] & ~np.uint64(255) | np.uint64(c & 255))
     return np.concatenate(keys).view("int64")
 
 
@@ -155,12 +156,17 @@ class SetTrie:
         self.least = np.array([self.sizes[a:b].min() for a, b in zip(self.low, self.high)])
         self.most = np.array([self.sizes[a:b].max() for a, b in zip(self.low, self.high)])
 
-    def similar(self, at: int, threshold: Threshold, mask: np.ndarray) -> list[int]:
-        """Sets after position ``at`` that are similar to the set there."""
+    def similar(self, at: int, threshold: Threshold, mask: np.ndarray, near: np.ndarray) -> list[int]:
+        """Which of the positions ``near`` hold a set that is similar to the one at ``at``."""
         own = self.sets[at]
         mask[own] = True
         nodes, overlap, found = np.zeros(1, dtype="int64"), np.zeros(1, dtype="int64"), []
         while len(nodes):
+            # Leave subtrees without any set in question.
+            open_ = np.searchsorted(near, self.high[nodes]) > np.searchsorted(near, self.low[nodes])
+            nodes, overlap = nodes[open_], overlap[open_]
+            if not len(nodes):
+                break
             # Count the edges' elements in the set, for all nodes of the level at once.
             lengths = self.end[nodes] - self.depth[nodes]
             ends = np.cumsum(lengths)
@@ -172,7 +178,7 @@ class SetTrie:
             rest = len(own) - np.searchsorted(own, last, side="right")
             size = np.clip(self.end[nodes] + rest, self.least[nodes], self.most[nodes])
             possible = overlap + np.minimum(rest, size - self.end[nodes])
-            alive = threshold.reached(possible, len(own) + size) & (self.high[nodes] > at + 1)
+            alive = threshold.reached(possible, len(own) + size)
             nodes, overlap = nodes[alive], overlap[alive]
             for node, shared in zip(nodes.tolist(), overlap.tolist()):
                 i = int(self.low[node])
@@ -187,9 +193,34 @@ class SetTrie:
         return found
 
 
+class Partners:
+    """For each set, the later ones that it has an equal slice with."""
+
+    def __init__(self, sets: list[np.ndarray], threshold: Threshold):
+        keys = [slice_keys(s, threshold) for s in sets]
+        self.ends = np.cumsum([len(k) for k in keys])
+        owners = np.repeat(np.arange(len(sets)), [len(k) for k in keys])
+        _, self.slice, self.size = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+        self.members = owners[np.argsort(self.slice, kind="stable")]
+        self.first = np.cumsum(self.size) - self.size
+
+    def of(self, at: int) -> np.ndarray:
+        own = self.slice[self.ends[at - 1] if at else 0 : self.ends[at]]
+        own = own[self.size[own] > 1]
+        sizes = self.size[own]
+        everyone = len(self.ends)
+        if sizes.sum() > 8 * everyone:
+            # Part of a large group of copies: looking at all is cheaper than picking.
+            return np.arange(at + 1, everyone)
+        where = np.arange(sizes.sum()) + np.repeat(self.first[own] - np.cumsum(sizes) + sizes, sizes)
+        found = np.unique(self.members[where])
+        return found[found > at]
+
+
 def trie_links(nodes: list[int], sets: list[np.ndarray], threshold: Threshold) -> list[tuple[int, int]]:
     """Links that connect whatever similar sets connect, fewer than there are sets."""
     trie = SetTrie(sets)
+    partners = Partners([sets[i] for i in trie.order], threshold)
     mask = np.zeros(len(trie.elements), dtype=bool)
     parent = list(range(len(sets)))
 
@@ -200,7 +231,7 @@ def trie_links(nodes: list[int], sets: list[np.ndarray], threshold: Threshold) -
 
     links = []
     for at in range(len(sets)):
-        for other in trie.similar(at, threshold, mask):
+        for other in trie.similar(at, threshold, mask, partners.of(at)):
             a, b = root(at), root(other)
             if a != b:
                 parent[a] = b
@@ -286,9 +317,12 @@ def similar_documents(
     single = described.alias("d").join(first.alias("f"), same).select("f.node", F.explode("d.keys").alias("key"))
 
     # Neighbours in a slice's list of nodes: as many pairs as nodes, however long it is.
+    # A node stands once for each size class that it is compared in, so that texts of all
+    # lengths don't end up in one group because of a passage that they share.
+    placed = single.select((F.col("node") * 256 + F.col("key").bitwiseAND(F.lit(255).cast("long"))).alias("node"), "key")
     before = F.lag("node").over(Window.partitionBy("key").orderBy("node"))
-    near = single.select("node", before.alias("other")).where("other != node").distinct()
-    groups = connected_components(near, "node", "other")
+    near = placed.select("node", before.alias("other")).where("other != node").distinct()
+    groups = connected_components(near, "node", "other").withColumn("node", F.shiftright("node", 8))
 
     # Only documents that can have a partner get their sets built again and compared.
     wanted = groups.join(first, "node").select("node", F.col("component").alias("group"), "digest", "first_id")
@@ -297,7 +331,7 @@ def similar_documents(
         texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["first_id"]))
         .select("group", "node", "digest", pack("text").alias("s"))
         .where("s.digest = digest")
-        .dropDuplicates(["node"])
+        .dropDuplicates(["group", "node"])
         .select("group", "node", "s.grams")
     )
     linked = connected_components(join_groups(materialize(members), share), "a", "b")
