@@ -118,14 +118,13 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel(tuple(ratios))
 
 
-def find_secrets(text: Column, model: RandomnessModel) -> tuple[Column, Column]:
-    """Spans found by the patterns, and those of further tokens that look random.
+def find_secrets(text: Column) -> tuple[Column, Column]:
+    """Spans that the patterns find, and those of all long tokens, which may be random.
 
-    Both are arrays of start, kind (its number in ``KINDS``) and end, by start and kind.
-    A token that overlaps a span of the patterns isn't reported again.
+    Both are arrays of start, kind (its number in ``KINDS``) and end, in that order.
     """
-    base = F.sort_array(F.concat(*[spans_of(text, p, k, group, least) for k, (_, p, group, least) in enumerate(PATTERNS)]))
-    return base, spans_of(text, TOKEN, len(PATTERNS))
+    base = F.concat(*[spans_of(text, p, k, group, least) for k, (_, p, group, least) in enumerate(PATTERNS)])
+    return F.sort_array(base), spans_of(text, TOKEN, len(PATTERNS))
 
 
 def scan_texts(docs: DataFrame, model: RandomnessModel, text: str = "text") -> DataFrame:
@@ -135,7 +134,7 @@ def scan_texts(docs: DataFrame, model: RandomnessModel, text: str = "text") -> D
     ``spans`` those and the tokens called random.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("content"))
-    base, tokens = find_secrets(F.col("content"), model)
+    base, tokens = find_secrets(F.col("content"))
     found = rows.select("row", "content", base.alias("base"), tokens.alias("tokens"))
 
     def is_new(t: Column) -> Column:
