@@ -1,19 +1,19 @@
 """N-gram Jaccard join: which texts share nearly all of their word n-grams.
 
-A document is the set of its n-gram hashes in one global order. Texts with equal sets are
-joined first and go on as one. Two different sets that are similar enough must agree on at
-least one of a number of fixed slices of the hash space, so equal slices tell which sets
-can meet. Those sets are stored in tries; each set walks down the trie, all sets below a
-node sharing the overlap counted so far, and a subtree is left as soon as the n-grams that
-remain can't make up for the missing ones. Links become components at the end.
+A document is the set of its n-gram hashes. Texts with equal sets are joined first and go on
+as one. In one global order, rarest n-grams first, two similar sets must share one of their
+first few n-grams. Most texts begin with n-grams that no other text has, so they leave here,
+whatever passages they share. The others are stored in tries; each set walks down the trie,
+all sets below a node sharing the overlap counted so far, and a subtree is left as soon as
+the n-grams that remain can't make up for the missing ones. Links become components at the
+end.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from math import exp
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,8 @@ from ..session import scratch_path
 
 #: Most n-grams of a path that are compared before the bounds are checked again.
 STRIDE = 24
+#: N-grams that one task counts, and that one row carries to the counting tasks.
+COUNTED, CARRIED = 3_000_000, 1_000_000
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype="uint64")
 
 
@@ -54,59 +56,29 @@ class Threshold:
 
     def __init__(self, share: int):
         self.share = share
-        self._classes = [1, 2]
+        self._classes = np.array([1, 2])
 
     def reached(self, overlap, total):
         """Whether sets that share ``overlap`` elements and have ``total`` together are similar."""
         return (100 + self.share) * overlap >= self.share * total
 
-    def difference(self, n: int) -> int:
-        """The most elements by which a set of ``n`` can differ from a similar one."""
-        return (100 - self.share) * (n + n * 100 // self.share) // (100 + self.share)
+    def first(self, sizes: np.ndarray) -> np.ndarray:
+        """How many of its first elements a set must look at, so that similar sets share one."""
+        return sizes * (100 - self.share) // 100 + 1
 
-    def size_class(self, n: int) -> int:
+    def size_class(self, sizes: np.ndarray) -> np.ndarray:
         """Sizes of similar sets differ by at most one class."""
-        while self._classes[-1] <= n:
-            self._classes.append(self._classes[-1] * 100 // self.share + 1)
-        return bisect_right(self._classes, n) - 1
+        while self._classes[-1] <= sizes.max(initial=0):
+            self._classes = np.append(self._classes, self._classes[-1] * 100 // self.share + 1)
+        return np.searchsorted(self._classes, sizes, side="right") - 1
 
-    def slices(self, size_class: int) -> int:
-        """Into how many slices to cut sets of this class and their larger neighbours.
 
-        More than the elements in which two similar sets can differ, so some slices are
-        equal; and some more, a few times as many as are likely to be empty.
-        """
-        while len(self._classes) < size_class + 2:
-            self.size_class(self._classes[-1])
-        most = self.difference(self._classes[size_class + 1] - 1)
-        if not most:
-            return 1
-        return most + 2 + int(3 * most * exp(-self._classes[size_class] / most))
-
-
-def slice_keys(grams: np.ndarray, threshold: Threshold) -> np.ndarray:
-    """Hashes of a set's slices, for its own size class and the one below.
-
-    The last eight bits of a hash are the size class that it is for.
-    Empty slices are left out unless they could be the only ones that a similar set shares.
-    """
-    keys = []
-    own = threshold.size_class(len(grams))
-    mixed = (grams ^ (grams >> np.uint64(31))) * _MIX[2]
-    mixed ^= mixed >> np.uint64(30)
-    for c in {own, max(own - 1, 0)}:
-        n = threshold.slices(c)
-        part = (grams % np.uint64(n)).astype("int64")
-        order = np.argsort(part, kind="stable")
-        ends = np.searchsorted(part[order], np.arange(n + 1))
-        sums = np.concatenate([np.zeros(1, dtype="uint64"), np.cumsum(mixed[order], dtype="uint64")])
-        full = np.flatnonzero(ends[1:] > ends[:-1])
-        if len(full) <= threshold.difference(len(grams)):
-            full = np.arange(n)
-        totals = sums[ends[full + 1]] - sums[ends[full]]
-        label = (full.astype("uint64") + np.uint64(c << 32)) * _MIX[0]
-        keys.append((totals ^ label) * _MIX[1] & ~np.uint64(255) | np.uint64(c & 255))
-    return np.concatenate(keys).view("int64")
+def first_elements(owner: np.ndarray, rarity: np.ndarray, elements: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Positions of the first ``most[o]`` elements of each owner ``o``, rarest first."""
+    order = np.lexsort((elements, rarity, owner))
+    counts = np.bincount(owner, minlength=len(most))
+    rank = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return order[rank < np.repeat(most, counts)]
 
 
 class SetTrie:
@@ -115,7 +87,7 @@ class SetTrie:
     def __init__(self, sets: list[np.ndarray]):
         # Numbering the elements in order keeps the order and makes lookups direct.
         everything = np.concatenate(sets)
-        self.elements, numbers = np.unique(everything, return_inverse=True)
+        self.elements, numbers, self.holders = np.unique(everything, return_inverse=True, return_counts=True)
         cuts = np.cumsum([len(s) for s in sets])[:-1]
         numbered = np.split(numbers, cuts)
         #: Position in the trie -> position in ``sets``.
@@ -194,18 +166,20 @@ class SetTrie:
 
 
 class Partners:
-    """For each set, the later ones that it has an equal slice with."""
-
-    def __init__(self, sets: list[np.ndarray], threshold: Threshold):
-        keys = [slice_keys(s, threshold) for s in sets]
-        self.ends = np.cumsum([len(k) for k in keys])
-        owners = np.repeat(np.arange(len(sets)), [len(k) for k in keys])
-        _, self.slice, self.size = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-        self.members = owners[np.argsort(self.slice, kind="stable")]
+    """For each set of a trie, the later ones that share one of its first elements."""
+
+    def __init__(self, trie: SetTrie, threshold: Threshold):
+        owner = np.repeat(np.arange(len(trie.sets)), trie.sizes)
+        holders = trie.holders[trie.tokens]
+        chosen = first_elements(owner, holders, trie.tokens, threshold.first(trie.sizes))
+        chosen = chosen[holders[chosen] > 1]
+        self.ends = np.cumsum(np.bincount(owner[chosen], minlength=len(trie.sets)))
+        _, self.element, self.size = np.unique(trie.tokens[chosen], return_inverse=True, return_counts=True)
+        self.members = owner[chosen][np.argsort(self.element, kind="stable")]
         self.first = np.cumsum(self.size) - self.size
 
     def of(self, at: int) -> np.ndarray:
-        own = self.slice[self.ends[at - 1] if at else 0 : self.ends[at]]
+        own = self.element[self.ends[at - 1] if at else 0 : self.ends[at]]
         own = own[self.size[own] > 1]
         sizes = self.size[own]
         everyone = len(self.ends)
@@ -220,7 +194,7 @@ class Partners:
 def trie_links(nodes: list[int], sets: list[np.ndarray], threshold: Threshold) -> list[tuple[int, int]]:
     """Links that connect whatever similar sets connect, fewer than there are sets."""
     trie = SetTrie(sets)
-    partners = Partners([sets[i] for i in trie.order], threshold)
+    partners = Partners(trie, threshold)
     mask = np.zeros(len(trie.elements), dtype=bool)
     parent = list(range(len(sets)))
 
@@ -244,18 +218,15 @@ def _threshold(share: int) -> Threshold:
     return Threshold(share)
 
 
-def set_columns(size: int, share: int):
-    """Column functions: text -> (n, digest, keys), and text -> (digest, grams)."""
+def set_columns(size: int):
+    """Column functions: text -> (n, digest, id), and text -> (digest, grams)."""
 
-    @F.pandas_udf("struct<n:long,digest:binary,keys:array<long>>")
+    @F.pandas_udf("struct<n:long,digest:binary,id:long>")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            rows = []
-            for text in texts:
-                grams = ngram_set(text, size)
-                keys = slice_keys(grams, _threshold(share)) if len(grams) else grams.view("int64")
-                rows.append((len(grams), xxhash.xxh3_128_digest(grams.tobytes()), keys))
-            yield pd.DataFrame(rows, columns=["n", "digest", "keys"])
+            sets = [ngram_set(text, size) for text in texts]
+            rows = [(len(s), xxhash.xxh3_128_digest(s.tobytes()), set_id(s)) for s in sets]
+            yield pd.DataFrame(rows, columns=["n", "digest", "id"])
 
     @F.pandas_udf("struct<digest:binary,grams:binary>")
     def pack(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -266,6 +237,106 @@ def set_columns(size: int, share: int):
     return describe, pack
 
 
+def set_id(grams: np.ndarray) -> int:
+    """A signed 64-bit number for a set."""
+    return xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
+
+
+#: N-grams of several sets: ids, sizes and how many follow of each set, then the n-grams.
+PARCEL = "ids binary, sizes binary, counts binary, grams binary"
+
+
+def parcel(ids: np.ndarray, sizes: np.ndarray, owner: np.ndarray, grams: np.ndarray) -> tuple[bytes, ...]:
+    """``owner``, in order, tells which of the sets each of ``grams`` belongs to."""
+    counts = np.bincount(owner, minlength=len(ids)).astype("uint32")
+    some = counts > 0
+    return ids[some].tobytes(), sizes[some].tobytes(), counts[some].tobytes(), grams.tobytes()
+
+
+def unpack(batch: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """What the parcels of ``batch`` hold: ids, sizes, counts, n-grams."""
+    kinds = {"ids": "int64", "sizes": "uint32", "counts": "uint32", "grams": "uint32"}
+    return tuple(np.frombuffer(b"".join(batch[name]), dtype=kind) for name, kind in kinds.items())
+
+
+def parts_of(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each key with its positions in order."""
+    order = np.argsort(keys, kind="stable")
+    values, starts = np.unique(keys[order], return_index=True)
+    return zip(values.tolist(), np.split(order, starts[1:]))
+
+
+def first_shared(texts: DataFrame, size: int, share: int, parts: int) -> DataFrame:
+    """``id`` of a set and ``key`` for those of its first n-grams that other sets have too.
+
+    N-grams travel packed, many to a row, to one of ``parts`` tasks that count the sets
+    holding each, and those found more than once travel on to be ordered within their set.
+    The last eight bits of a key are a size class; a set has keys for its own and the one below.
+    """
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def rows(sets: list[np.ndarray]) -> pd.DataFrame:
+            ids = np.array([set_id(s) for s in sets])
+            sizes = np.array([len(s) for s in sets], dtype="uint32")
+            owner, grams = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+            short = (grams // np.uint64(parts)).astype("uint32")
+            sent = [(part, *parcel(ids, sizes, owner[at], short[at])) for part, at in parts_of(grams % np.uint64(parts))]
+            return pd.DataFrame(sent, columns=["part", "ids", "sizes", "counts", "grams"])
+
+        waiting, total = [], 0
+        for batch in batches:
+            for text in batch["text"]:
+                grams = ngram_set(text, size)
+                if len(grams):
+                    waiting.append(grams)
+                    total += len(grams)
+                if total >= CARRIED:
+                    yield rows(waiting)
+                    waiting, total = [], 0
+        if waiting:
+            yield rows(waiting)
+
+    def count(key: tuple, batch: pd.DataFrame) -> pd.DataFrame:
+        ids, sizes, counts, grams = unpack(batch)
+        # Copies of a text count once.
+        once = np.zeros(len(ids), dtype=bool)
+        once[np.unique(ids, return_index=True)[1]] = True
+        grams = grams[np.repeat(once, counts)]
+        ids, sizes, counts = ids[once], sizes[once], counts[once]
+        _, which, holders = np.unique(grams, return_inverse=True, return_counts=True)
+        rarity = np.minimum(8 * np.log2(holders), 255).astype("uint8")[which]
+        shared = np.flatnonzero(holders[which] > 1)
+        owner = np.repeat(np.arange(len(ids)), counts)[shared]
+        sent = [
+            (home, key[0], *parcel(ids, sizes, owner[at], grams[shared[at]]), rarity[shared[at]].tobytes())
+            for home, at in parts_of(ids[owner] % parts)
+        ]
+        return pd.DataFrame(sent, columns=["home", "part", "ids", "sizes", "counts", "grams", "rarity"])
+
+    def choose(batch: pd.DataFrame) -> pd.DataFrame:
+        ids, sizes, counts, grams = unpack(batch)
+        per_row = [len(g) // 4 for g in batch["grams"]]
+        grams = grams * np.uint64(parts) + np.repeat(batch["part"].to_numpy("uint64"), per_row)
+        rarity = np.frombuffer(b"".join(batch["rarity"]), dtype="uint8")
+        ids, at, entry = np.unique(ids, return_index=True, return_inverse=True)
+        sizes, owner = sizes[at].astype("int64"), np.repeat(entry, counts)
+        # N-grams that no other set has come first; where they are enough, nothing is left.
+        alone = sizes - np.bincount(owner, minlength=len(ids))
+        most = np.maximum(_threshold(share).first(sizes) - alone, 0)
+        chosen = first_elements(owner, rarity, grams, most)
+        own = _threshold(share).size_class(sizes)[owner[chosen]]
+        mixed = (grams[chosen] ^ (grams[chosen] >> np.uint64(31))) * _MIX[2]
+        keys = [
+            (mixed ^ (c.astype("uint64") * _MIX[0])) & ~np.uint64(255) | (c & 255).astype("uint64") for c in (own, own - 1)
+        ]
+        return pd.DataFrame({"id": np.tile(ids[owner[chosen]], 2), "key": np.concatenate(keys).view("int64")})
+
+    counted = texts.mapInPandas(send, f"part long, {PARCEL}").groupBy("part").applyInPandas(
+        count, f"home long, part long, {PARCEL}, rarity binary"
+    )
+    return counted.groupBy("home").applyInPandas(choose, "id long, key long")
+
+
 def join_groups(members: DataFrame, share: int, most_grams: int = 4_000_000) -> DataFrame:
     """Links (a, b) within each group of ``members`` (group, node, grams).
 
@@ -305,21 +376,22 @@ def similar_documents(
     are compared each on its own. A component in which no row has an id has a NULL one.
     """
     spark: SparkSession = docs.sparkSession
-    describe, pack = set_columns(size, share)
+    describe, pack = set_columns(size)
     path = scratch_path(spark, "ngram-sets")
     docs.select(F.col(doc_id).cast("long").alias("doc_id"), describe(F.col(text)).alias("s")).select("doc_id", "s.*").write.parquet(path)
     described = spark.read.parquet(path)
 
     # Equal sets become one node; it keeps the smallest id of its documents.
-    first = described.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    first = described.where("n > 0").groupBy("digest", "id").agg(F.min("doc_id").alias("first_id"))
     first = materialize(first.withColumn("node", F.monotonically_increasing_id()))
-    same = (F.col("d.digest") == F.col("f.digest")) & F.col("d.doc_id").eqNullSafe(F.col("f.first_id"))
-    single = described.alias("d").join(first.alias("f"), same).select("f.node", F.explode("d.keys").alias("key"))
+    total = described.agg(F.sum("n")).first()[0] or 0
+    keys = first_shared(docs.select(F.col(text).alias("text")), size, share, ceil(total / COUNTED) or 1)
+    keys = keys.join(first.select("id", "node"), "id")
 
-    # Neighbours in a slice's list of nodes: as many pairs as nodes, however long it is.
+    # Neighbours in a key's list of nodes: as many pairs as nodes, however long it is.
     # A node stands once for each size class that it is compared in, so that texts of all
     # lengths don't end up in one group because of a passage that they share.
-    placed = single.select((F.col("node") * 256 + F.col("key").bitwiseAND(F.lit(255).cast("long"))).alias("node"), "key")
+    placed = keys.select((F.col("node") * 256 + F.col("key").bitwiseAND(F.lit(255).cast("long"))).alias("node"), "key")
     before = F.lag("node").over(Window.partitionBy("key").orderBy("node"))
     near = placed.select("node", before.alias("other")).where("other != node").distinct()
     groups = connected_components(near, "node", "other").withColumn("node", F.shiftright("node", 8))
