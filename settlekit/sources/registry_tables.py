@@ -23,6 +23,11 @@ HISTORY_SCHEMA = (
     "remove_date date, status string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
 )
 
+ENTRY_SCHEMA = (
+    "doc_id bigint, fetched_at timestamp_ntz, family string, location string, machine_code bigint, "
+    "name string, deploy_date date, remove_date date, status string"
+)
+
 
 def latest_version(spark: SparkSession, table: str) -> int:
     """Highest committed version, 0 when the table has none."""
@@ -69,17 +74,11 @@ def merge_registry(spark: SparkSession, new_docs: DataFrame, table: str) -> int:
 def merge_history(spark: SparkSession, new_docs: DataFrame, table: str) -> int:
     """Add new snapshots to the versioned history, closing versions that changed.
 
-    Stored versions act as snapshots taken at their start; with the new snapshots
-    they give the same versions as replaying every snapshot ever fetched.
+    The entries of all snapshots are kept in ``<table>/entries``, so a snapshot that
+    arrives late, or twice, gives the same versions as replaying all of them in order.
     """
-    stored = read_latest(spark, table, HISTORY_SCHEMA)
-    as_snapshots = stored.select(
-        F.lit(-1).cast("bigint").alias("doc_id"),
-        F.col("valid_from").alias("fetched_at"),
-        "family",
-        "location",
-        *RECORD_FIELDS,
-    )
-    fresh = flatten_registry(new_docs)
-    merged = registry_history(None, flat=as_snapshots.unionByName(fresh))
-    return _write_next(spark, merged, table)
+    entries = f"{table}/entries"
+    known = read_latest(spark, entries, ENTRY_SCHEMA)
+    _write_next(spark, known.unionByName(flatten_registry(new_docs)).distinct(), entries)
+    history = registry_history(None, flat=read_latest(spark, entries, ENTRY_SCHEMA))
+    return _write_next(spark, history, table)

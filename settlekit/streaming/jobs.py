@@ -33,8 +33,11 @@ from ..sources.tables import Tables
 MACHINE = ["machine_code", "location"]
 
 
-def export_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Print rows from export files dropped into ``landing``, oldest file first."""
+def export_stream(spark: SparkSession, landing: str, files_per_batch: int = 100) -> DataFrame:
+    """Print rows from export files dropped into ``landing``, oldest file first.
+
+    A batch takes up to ``files_per_batch`` files; the rest wait for the next one.
+    """
     return (
         spark.readStream.schema(schemas.PRINTS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -129,16 +132,23 @@ LEDGER = (
 class _Span:
     lo: object
     hi: object
-    machines: int
-
-
-def _span(daily: DataFrame) -> _Span:
-    r = daily.agg(
-        F.min("day").alias("lo"),
-        F.max("day").alias("hi"),
-        F.count_distinct("machine_code", "location").alias("m"),
+    #: Whether the batch moved a bound or brought a kiosk that earlier ones lack.
+    changed: bool
+
+
+def _span(deltas: DataFrame, batch_id: int) -> _Span:
+    """Bounds over all deltas, read once and summed up per kiosk."""
+    earlier = F.when(F.col("batch_id") < batch_id, F.col("day"))
+    r = deltas.groupBy(*MACHINE).agg(
+        F.min("day").alias("lo"), F.max("day").alias("hi"), F.min(earlier).alias("old_lo"), F.max(earlier).alias("old_hi")
+    ).agg(
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
+        F.min("old_lo").alias("old_lo"),
+        F.max("old_hi").alias("old_hi"),
+        F.count_if(F.col("old_lo").isNull()).alias("new"),
     ).first()
-    return _Span(r["lo"], r["hi"], r["m"])
+    return _Span(r["lo"], r["hi"], r["new"] > 0 or (r["lo"], r["hi"]) != (r["old_lo"], r["old_hi"]))
 
 
 def run_ledger_upsert(
@@ -174,17 +184,16 @@ def run_ledger_upsert(
                 F.sum("earned").cast(MONEY).alias("earned"),
             )
 
-        before = _span(deltas.filter(F.col("batch_id") < batch_id))
-        after = _span(deltas)
-        if before == after:
+        span = _span(deltas, batch_id)
+        if not span.changed:
             # Same span and kiosks: only the months of this batch's issue days change.
             touched = deltas.filter(F.col("batch_id") == batch_id).agg(
                 F.min(month_start("day")).alias("lo"), F.max(month_start("day")).alias("hi")
             ).first()
             if touched["lo"] is None:
                 return
-            lo = F.greatest(F.lit(after.lo), F.lit(touched["lo"]))
-            hi = F.least(F.lit(after.hi), F.last_day(F.lit(touched["hi"])))
+            lo = F.greatest(F.lit(span.lo), F.lit(touched["lo"]))
+            hi = F.least(F.lit(span.hi), F.last_day(F.lit(touched["hi"])))
             # Deltas are partitioned by month: only the touched months are read.
             months = (F.col("month") >= F.lit(touched["lo"])) & (F.col("month") <= F.lit(touched["hi"]))
             part = daily(deltas.filter(months)).filter((F.col("day") >= lo) & (F.col("day") <= hi))
@@ -240,9 +249,11 @@ def run_cancellation_alerts(
             cleaning.has_keys(("location", "machine_code", "issued_at"))
             & cleaning.not_test_machine(policy.test_machines)
         )
-        delta = rows.groupBy(
-            *MACHINE, F.date_trunc("hour", "issued_at").alias("window_start")
-        ).agg(
+        # Built from its parts, the hour stays free of the session's time zone.
+        hour = F.make_timestamp_ntz(
+            F.year("issued_at"), F.month("issued_at"), F.day("issued_at"), F.hour("issued_at"), F.lit(0), F.lit(0)
+        )
+        delta = rows.groupBy(*MACHINE, hour.alias("window_start")).agg(
             F.count_if(F.col("print_status").isin(list(policy.cancelled_statuses))).alias("cancelled"),
             F.count("*").alias("rows"),
         ).withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(

@@ -220,6 +220,23 @@ def test_registry_tables_merge_snapshot_by_snapshot(spark, small, workdir):
     assert hist.exceptAll(want_h).count() == 0 and want_h.exceptAll(hist).count() == 0
 
 
+def test_late_snapshots_give_the_same_history(spark, workdir):
+    from settlekit.sources import registry_tables as RT
+
+    # Made-up snapshots of one kiosk whose code changes and changes back.
+    def snapshot(day, code):
+        body = '{"forms": {"Hall A": {"code": %d, "name": "n", "DeployDate": "", "RemoveDate": "", "Status": ""}}}'
+        return day, dt.datetime(2024, 1, day), body % code
+
+    rows = [snapshot(day, code) for day, code in enumerate([1, 2, 1, 1, 3], start=1)]
+    make = lambda some: spark.createDataFrame(some, "doc_id bigint, fetched_at timestamp_ntz, body string")
+    for row in (rows[0], rows[3], rows[1], rows[4], rows[2], rows[2]):
+        RT.merge_history(spark, make([row]), f"{workdir}/history")
+    got = RT.read_latest(spark, f"{workdir}/history", RT.HISTORY_SCHEMA)
+    assert sorted(got.collect()) == sorted(R.registry_history(make(rows)).collect())
+    assert sorted((r.valid_from.day, r.machine_code) for r in got.collect()) == [(1, 1), (2, 2), (3, 1), (5, 3)]
+
+
 def test_registry_validation_finds_each_defect(spark):
     # Made-up snapshot with one record per defect and one clean record.
     forms = {

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixtures import print_rows
@@ -17,7 +18,17 @@ def drop_file(spark, landing, name, spec, exported):
     spark.createDataFrame(rows, schemas.PRINTS).coalesce(1).write.parquet(os.path.join(landing, name))
 
 
-def test_alerts_follow_late_rows(spark, workdir):
+@pytest.mark.parametrize("zone", ["UTC", "Africa/Cairo"])
+def test_alerts_follow_late_rows(spark, workdir, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        check_alerts(spark, workdir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def check_alerts(spark, workdir):
     landing = os.path.join(workdir, "landing")
     # Four cancellations in one hour: no alert yet.
     drop_file(spark, landing, "f1", [(1001, "A", D(2024, 1, 4), "form_50", "cancelled", 4),
@@ -38,7 +49,7 @@ def test_counts_replayed_batch_is_not_double_counted(spark, workdir):
     landing = os.path.join(workdir, "landing")
     drop_file(spark, landing, "f1", [(1001, "A", D(2024, 1, 4), "form_50", "printed", 3)], dt.datetime(2024, 1, 5))
     drop_file(spark, landing, "f2", [(1001, "A", D(2024, 1, 4), "form_50", "printed", 2)], dt.datetime(2024, 1, 6))
-    sj.run_daily_counts(sj.export_stream(spark, landing), f"{workdir}/counts", f"{workdir}/ck")
+    sj.run_daily_counts(sj.export_stream(spark, landing, files_per_batch=1), f"{workdir}/counts", f"{workdir}/ck")
     # Forget that the last batch committed, as after a crash between its write and
     # its commit: the restarted query replays that batch under the same id.
     commits = sorted(os.listdir(f"{workdir}/ck/commits"), key=lambda n: (len(n), n))
@@ -46,7 +57,7 @@ def test_counts_replayed_batch_is_not_double_counted(spark, workdir):
     os.remove(f"{workdir}/ck/commits/{last}")
     if os.path.exists(f"{workdir}/ck/commits/.{last}.crc"):
         os.remove(f"{workdir}/ck/commits/.{last}.crc")
-    sj.run_daily_counts(sj.export_stream(spark, landing), f"{workdir}/counts", f"{workdir}/ck")
+    sj.run_daily_counts(sj.export_stream(spark, landing, files_per_batch=1), f"{workdir}/counts", f"{workdir}/ck")
     got = sj.read_daily_counts(spark, f"{workdir}/counts").collect()
     assert [(r.machine_code, r.n) for r in got] == [(1001, 5)]
 
