@@ -219,7 +219,11 @@ def _threshold(share: int) -> Threshold:
 
 
 def set_columns(size: int):
-    """Column functions: text -> (n, digest, id), and text -> (digest, grams)."""
+    """Column functions: text -> (n, digest, id), and (text, digest) -> n-grams.
+
+    The second gives NULL where the text has another digest. It takes both, so that it runs
+    after the join that brings them together, on the rows that are left.
+    """
 
     @F.pandas_udf("struct<n:long,digest:binary,id:long>")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -228,11 +232,11 @@ def set_columns(size: int):
             rows = [(len(s), xxhash.xxh3_128_digest(s.tobytes()), set_id(s)) for s in sets]
             yield pd.DataFrame(rows, columns=["n", "digest", "id"])
 
-    @F.pandas_udf("struct<digest:binary,grams:binary>")
-    def pack(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+    @F.pandas_udf("binary")
+    def pack(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, digests in batches:
             packed = [ngram_set(t, size).tobytes() for t in texts]
-            yield pd.DataFrame({"digest": list(map(xxhash.xxh3_128_digest, packed)), "grams": packed})
+            yield pd.Series([g if xxhash.xxh3_128_digest(g) == d else None for g, d in zip(packed, digests)], dtype=object)
 
     return describe, pack
 
@@ -401,10 +405,9 @@ def similar_documents(
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     members = (
         texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["first_id"]))
-        .select("group", "node", "digest", pack("text").alias("s"))
-        .where("s.digest = digest")
+        .select("group", "node", pack("text", "digest").alias("grams"))
+        .where("grams IS NOT NULL")
         .dropDuplicates(["group", "node"])
-        .select("group", "node", "s.grams")
     )
     linked = connected_components(join_groups(materialize(members), share), "a", "b")
 
