@@ -147,7 +147,8 @@ class SetTrie:
             overlap = overlap + hits[ends] - hits[ends - lengths]
             # What can still be shared: the rest of this set, or of the sets below.
             last = self.tokens[self.edge[nodes] + np.maximum(lengths, 1) - 1]
-            rest = len(own) - np.searchsorted(own, last, side="right")
+            # Nothing lies behind an empty edge, which the root has if first elements differ.
+            rest = len(own) - np.where(lengths > 0, np.searchsorted(own, last, side="right"), 0)
             size = np.clip(self.end[nodes] + rest, self.least[nodes], self.most[nodes])
             possible = overlap + np.minimum(rest, size - self.end[nodes])
             alive = threshold.reached(possible, len(own) + size)
