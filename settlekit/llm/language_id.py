@@ -191,18 +191,20 @@ def train_language_model(
 ) -> LanguageModel:
     """Count character n-grams per language over a bounded sample of ``labelled``.
 
-    About ``texts_per_language`` texts of each language are used (all, if there are
-    fewer), chosen by a hash of the text so that reruns agree. Rows with a NULL or empty
-    text or NULL language are left out; without any, the model knows no language.
+    About ``texts_per_language`` different texts of each language are used (all, if there
+    are fewer), chosen by a hash of the text so that reruns agree. Copies of a text teach
+    once. Rows with a NULL or empty text or NULL language are left out; without any, the
+    model knows no language.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text != '' AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    different = rows.select("lang", F.xxhash64("text")).distinct()
+    sizes = {r["lang"]: r["n"] for r in different.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = tuple(sorted(sizes))
     if not languages:
         return LanguageModel((), np.zeros((BUCKETS, 0), dtype="float32"), ())
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, texts_per_language / sizes[k]))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = rows.where(draw < F.element_at(share, F.col("lang")))
+    sample = rows.where(draw < F.element_at(share, F.col("lang"))).distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         grams: dict[str, np.ndarray] = {}

@@ -54,6 +54,14 @@ def test_language_model_without_examples(documents):
     assert language_id.identify_languages(documents([]), model).count() == 0
 
 
+def test_copies_of_a_text_leave_the_others_in_the_sample(documents):
+    texts = [(k, f"made up text {'abcdefghij'[k % 10] * 3} {'klmnopqrst'[k // 10] * 3}", "en") for k in range(40)]
+    copies = [(100 + k, "one text that was copied very often", "en") for k in range(3000)]
+    once, often = (language_id.train_language_model(documents(texts + copies[:n]), texts_per_language=50) for n in (1, 3000))
+    assert often.scripts == (frozenset({"latin"}),)
+    assert np.array_equal(once.scores, often.scores)
+
+
 def test_quality_of_held_out_documents(tables):
     labels = tables("labels")
     model = quality_classifier.train_quality_model(tables("documents"), labels.where(quality_classifier.training_fold()))
