@@ -262,5 +262,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` in a known language that covers most of the text."""
+    """The rows of ``docs`` in a known language that covers most of the text.
+
+    A model that no text has taught can't tell any language and keeps all rows.
+    """
+    if not any(model.scripts):
+        return docs
     return docs.where(language_column(docs.sparkSession, model)(F.col(text))["score"] >= least_score)

@@ -76,6 +76,11 @@ class FactorisationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
+    @property
+    def taught(self) -> bool:
+        """Whether there were examples: each of them moves weights away from 0."""
+        return bool(self.weights.any())
+
     def margin(self, ids: np.ndarray, values: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """The score before the logistic function, with the products that training reuses."""
         products = self.factors[ids] * values[:, None]
@@ -179,5 +184,10 @@ def score_quality(
 
 
 def keep_good(docs: DataFrame, model: FactorisationMachine, threshold: float = 0.7, text: str = "text", n_chars: str = "n_chars") -> DataFrame:
-    """The rows of ``docs`` whose text scores at least ``threshold``."""
+    """The rows of ``docs`` whose text scores at least ``threshold``.
+
+    A model without examples can't tell good from bad and keeps all rows.
+    """
+    if not model.taught:
+        return docs
     return docs.where(quality_column(docs.sparkSession, model)(F.col(text), F.col(n_chars).cast("double")) >= threshold)

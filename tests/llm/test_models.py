@@ -62,6 +62,13 @@ def test_copies_of_a_text_leave_the_others_in_the_sample(documents):
     assert np.array_equal(once.scores, often.scores)
 
 
+def test_models_without_examples_keep_all_rows(spark, documents, odd_texts):
+    docs = documents(list(enumerate(odd_texts)))
+    assert language_id.keep_identified(docs, language_id.train_language_model(docs)).count() == len(odd_texts)
+    labels = spark.createDataFrame([(1000, 1), (1001, 0)], "doc_id long, quality int")
+    assert quality_classifier.keep_good(docs, quality_classifier.train_quality_model(docs, labels)).count() == len(odd_texts)
+
+
 def test_quality_of_held_out_documents(tables):
     labels = tables("labels")
     model = quality_classifier.train_quality_model(tables("documents"), labels.where(quality_classifier.training_fold()))
