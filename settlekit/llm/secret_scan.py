@@ -27,7 +27,9 @@ PATTERNS = (
 KINDS = (*(kind for kind, *_ in PATTERNS), "random")
 #: Characters that tokens are made of; the position in this string is a character's number.
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
-TOKEN = r"[A-Za-z0-9+/_=-]{16,}"
+#: Fewest characters of a token that is long enough to be judged.
+LONG = 16
+TOKEN = rf"[A-Za-z0-9+/_=-]{{{LONG},}}"
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -127,11 +129,26 @@ def find_secrets(text: Column) -> tuple[Column, Column]:
     return F.sort_array(base), spans_of(text, TOKEN, len(PATTERNS))
 
 
+def parts_outside(token: Column, base: Column) -> Column:
+    """The long parts of a token's span that no span of ``base``, in order, covers."""
+
+    def part(start: Column, end: Column) -> Column:
+        span = F.array(F.struct(start.alias("start"), token["kind"].alias("kind"), end.alias("end")))
+        return F.when(end - start >= LONG, span).otherwise(F.array().cast(SPANS))
+
+    def cut(acc: Column, b: Column) -> Column:
+        before = part(acc["at"], F.least(b["start"], token["end"]))
+        return F.struct(F.greatest(acc["at"], b["end"]).alias("at"), F.concat(acc["parts"], before).alias("parts"))
+
+    start = F.struct(token["start"].alias("at"), F.array().cast(SPANS).alias("parts"))
+    return F.aggregate(base, start, cut, lambda acc: F.concat(acc["parts"], part(acc["at"], token["end"])))
+
+
 def scan_texts(docs: DataFrame, model: RandomnessModel, text: str = "text") -> DataFrame:
     """``docs`` as column ``row`` (a struct), with its ``content``, ``base`` and ``spans``.
 
     ``content`` is the text, empty if NULL; ``base`` has the spans of the patterns and
-    ``spans`` those and the tokens called random.
+    ``spans`` those and the tokens called random, or what the patterns leave of them.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("content"))
     base, tokens = find_secrets(F.col("content"))
@@ -139,10 +156,10 @@ def scan_texts(docs: DataFrame, model: RandomnessModel, text: str = "text") -> D
 
     def is_new(t: Column) -> Column:
         token = F.col("content").substr(t["start"] + 1, t["end"] - t["start"])
-        apart = ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
-        return apart & (model.ratio(token) > model.threshold)
+        return model.ratio(token) > model.threshold
 
-    return found.select("row", "content", "base", F.sort_array(F.concat("base", F.filter("tokens", is_new))).alias("spans"))
+    parts = F.flatten(F.transform("tokens", lambda t: parts_outside(t, F.col("base"))))
+    return found.select("row", "content", "base", F.sort_array(F.concat("base", F.filter(parts, is_new))).alias("spans"))
 
 
 def span_list(spans: Column) -> Column:
