@@ -6,7 +6,7 @@ the log-likelihood ratio of every long token: keys and hashes without any label
 them stand out because their letters follow each other like dice.
 
 Everything is a DataFrame expression over whole texts; the models are fitted with one
-small aggregation and used as a table of fixed size. No Python runs on the executors.
+aggregation over all of them and used as a table of fixed size. No Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -75,16 +75,14 @@ class RandomnessModel:
         )
 
 
-def labelled_strings(docs: DataFrame, text: str = "text", max_texts: int = 5000) -> DataFrame:
+def labelled_strings(docs: DataFrame, text: str = "text") -> DataFrame:
     """Labelled samples from the corpus: ``value`` and whether it ``is_random``.
 
-    From about ``max_texts`` texts, drawn by their hash: tokens of eight or more characters
-    are ordinary, unless they are part of a secret that a pattern finds; those secrets and
-    a digest of each text, written in base 64, are random.
+    From every text: tokens of eight or more characters are ordinary, unless they are part
+    of a secret that a pattern finds; those secrets and a digest of each text, written in
+    base 64, are random.
     """
     texts = docs.select(F.col(text).alias("text")).where("text != ''")
-    share = min(1.0, max_texts / max(texts.count(), 1))
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
     plain, secrets = F.col("text"), []
     for _, pattern, group, _ in PATTERNS:
         secrets.append(F.regexp_extract_all("text", F.lit(pattern), F.lit(group)))
@@ -93,7 +91,7 @@ def labelled_strings(docs: DataFrame, text: str = "text", max_texts: int = 5000)
     pick = lambda values, label: F.transform(values, lambda v: F.struct(v.alias("value"), F.lit(label).alias("is_random")))
     ordinary = F.regexp_extract_all(plain, F.lit(r"[A-Za-z0-9+/_=-]{8,}"), F.lit(0))
     both = F.concat(pick(F.concat(*secrets, F.array(digest)), True), pick(ordinary, False))
-    return drawn.select(F.explode(both).alias("s")).select("s.*")
+    return texts.select(F.explode(both).alias("s")).select("s.*")
 
 
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
@@ -103,10 +101,8 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     samples all ratios are 0 and no token is called random.
     """
     size = len(ALPHABET)
-    pairs = samples.where(F.char_length("value") > 1).select(
-        "is_random",
-        F.explode(F.transform(F.sequence(F.lit(1), F.char_length("value") - 1), lambda i: F.col("value").substr(i, F.lit(2)))).alias("pair"),
-    )
+    # Looking ahead finds overlapping pairs in one pass, however long a value is.
+    pairs = samples.select("is_random", F.explode(F.regexp_extract_all("value", F.lit("(?=(..))"), F.lit(1))).alias("pair"))
     counts = {True: [1.0] * size**2, False: [1.0] * size**2}
     # At most two rows for each pair of characters.
     for r in pairs.groupBy("is_random", "pair").agg(F.count("*").alias("n")).collect():
