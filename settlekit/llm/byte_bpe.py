@@ -9,6 +9,7 @@ the pair of lowest rank. Decoding looks up the bytes of each id.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -21,14 +22,14 @@ from pyspark.sql import functions as F
 from .memo import WordMemo, built_once
 
 #: Unicode white space, which is what the split pattern's \s stands for.
-_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The usual split of text before merging; each match is encoded separately.
 SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
-    rf"| ?[^{_WHITE}\p{{L}}\p{{N}}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+"
+    rf"| ?[^{WHITE}\p{{L}}\p{{N}}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
 )
 #: Cuts text where SPLIT always cuts: a word with at most one space before it, or space.
-_CHUNKS = re.compile(rf" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]")
+_CHUNKS = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]")
 
 
 def byte_characters() -> list[str]:
@@ -61,6 +62,16 @@ def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
     return model.SerializeToString()
 
 
+class ByteDecoder:
+    """The bytes of each id; all that decoding needs."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.bytes_of = {rank: token for token, rank in ranks.items()}
+
+    def decode(self, ids: bytes) -> bytes:
+        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+
+
 class ByteBpe:
     """Encoder and decoder for one rank file."""
 
@@ -70,7 +81,7 @@ class ByteBpe:
         self.ranks = read_ranks(source)
         self.model = SentencePieceProcessor(model_proto=sentencepiece_model(self.ranks))
         self.rank_of_piece = np.array(sorted(self.ranks.values()), dtype="<u4")
-        self.bytes_of = {rank: token for token, rank in self.ranks.items()}
+        self.decoder = ByteDecoder(self.ranks)
         self.characters = dict(enumerate(byte_characters()))
         self.split = regex.compile(SPLIT)
         self.pretokens = WordMemo(self._encode_pretokens)
@@ -95,7 +106,7 @@ class ByteBpe:
         return b"".join(map(self.chunks.of(chunks).__getitem__, chunks))
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+        return self.decoder.decode(ids)
 
 
 def byte_bpe_columns(spark: SparkSession, ranks_file: str):
@@ -115,24 +126,40 @@ def byte_bpe_columns(spark: SparkSession, ranks_file: str):
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = built_once("byte bpe", source.value, ByteBpe)
+        decoder = built_once("byte decoder", source.value, lambda s: ByteDecoder(read_ranks(s)))
         for packed in batches:
-            yield pd.Series([bpe.decode(p or b"") for p in packed], dtype=object)
+            yield pd.Series([decoder.decode(p or b"") for p in packed], dtype=object)
 
     return encode, decode
 
 
+def round_trip_column(spark: SparkSession, ranks_file: str):
+    """A column function: text -> n_tokens, ids_sha256 and decoded_sha256.
+
+    Encodes and decodes in one step, so neither ids nor decoded bytes leave the task.
+    """
+    with open(ranks_file, "rb") as f:
+        source = spark.sparkContext.broadcast(f.read())
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = built_once("byte bpe", source.value, ByteBpe)
+        for texts in batches:
+            rows = []
+            for text in texts:
+                ids = bpe.encode(text or "")
+                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digests
+
+
 def encoding_digests(docs: DataFrame, ranks_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every whole text and decode the ids again; return digests of both.
 
     Columns: doc_id, n_tokens, ids_sha256 and decoded_sha256. The last equals the digest
-    of the text's UTF-8 bytes if nothing was lost.
+    of the text's UTF-8 bytes if nothing was lost. A NULL text counts as empty, repeated rows
+    and NULL ids give a row each, other columns are ignored and an empty table gives no rows.
     """
-    encode, decode = byte_bpe_columns(docs.sparkSession, ranks_file)
-    ids = docs.select(F.col(doc_id).alias("doc_id"), encode(F.col(text)).alias("ids"))
-    return ids.withColumn("decoded", decode("ids")).select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    digests = round_trip_column(docs.sparkSession, ranks_file)
+    return docs.select(F.col(doc_id).alias("doc_id"), digests(F.col(text)).alias("d")).select("doc_id", "d.*")

@@ -9,35 +9,42 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable
+from sys import getsizeof
 from typing import Any
 
-#: Objects that a Python worker builds once and keeps for its next tasks.
+#: What this Python worker built last. Workers outlive stages, so older objects must go.
 _built: dict[tuple, Any] = {}
+#: Bytes that a dictionary entry takes besides its key and value.
+_ENTRY = 100
 
 
 def built_once(kind: str, source: bytes, build: Callable[[bytes], Any]) -> Any:
-    """``build(source)``, made once per worker process and source content."""
+    """``build(source)``, kept for the worker's next tasks until it builds something else."""
     key = (kind, hashlib.sha256(source).digest())
     if key not in _built:
+        _built.clear()
         _built[key] = build(source)
     return _built[key]
 
 
 class WordMemo:
-    """What ``compute`` gives for words, remembered for up to ``limit`` of them."""
+    """What ``compute`` gives for words, remembered in up to about ``limit`` bytes."""
 
-    def __init__(self, compute: Callable[[list], Iterable], limit: int = 600_000):
+    def __init__(self, compute: Callable[[list], Iterable], limit: int = 40 << 20):
         self.compute, self.limit = compute, limit
         self.known: dict = {}
+        self.used = 0
 
     def of(self, words: list) -> dict:
         """A mapping that holds every word of ``words``; valid until the next call."""
         known = self.known
         missing = {w for w in words if w not in known}
         if missing:
-            if len(known) + len(missing) > self.limit:
+            if self.used > self.limit:
                 known.clear()
-                missing = set(words)
+                self.used, missing = 0, set(words)
             new = list(missing)
-            known.update(zip(new, self.compute(new)))
+            values = list(self.compute(new))
+            known.update(zip(new, values))
+            self.used += sum(map(getsizeof, new)) + sum(map(getsizeof, values)) + _ENTRY * len(new)
         return known

@@ -12,6 +12,7 @@ their place by their rank among the pieces of their length, in a distributed joi
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -23,10 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
+from .byte_bpe import WHITE
 from .memo import WordMemo, built_once
 
 #: How the word-level BPE vocabulary cuts normalised text before merging.
-PRETOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+PRETOKENS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE}\p{{L}}\p{{N}}]+")
+#: Words between the white space that the tokenizer drops; str.split() drops some controls too.
+WORDS = re.compile(rf"[^{WHITE}]+")
 PIECE_SCHEMA = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 
 
@@ -72,7 +76,7 @@ class WordTokenizer:
             yield self._encode([w])[0].tobytes() if c is None else b"".join([known[p] for p in c])
 
     def of_text(self, text: str) -> bytes:
-        words = text.split()
+        words = WORDS.findall(text)
         return b"".join(map(self.words.of(words).__getitem__, words))
 
 

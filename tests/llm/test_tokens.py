@@ -8,7 +8,8 @@ import zlib
 import numpy as np
 import pytest
 
-from settlekit.llm.byte_bpe import ByteBpe, encoding_digests
+from settlekit.llm.byte_bpe import ByteBpe, byte_bpe_columns, encoding_digests
+from settlekit.llm.memo import WordMemo, built_once
 from settlekit.llm.packing import pack_documents, plan_sequences
 from settlekit.llm.token_counts import count_tokens
 
@@ -75,6 +76,29 @@ def test_packed_pieces_are_the_documents_tokens(documents, vocabulary, odd_texts
     assert max(sequences.values()) <= 64
 
 
+def test_word_memory_stays_within_its_limit():
+    calls = []
+    memo = WordMemo(lambda words: calls.extend(words) or [w.upper() for w in words], limit=10_000)
+    for k in range(2000):
+        words = [f"w{k}", "again", f"w{k}"]
+        assert [memo.of(words)[w] for w in words] == [w.upper() for w in words]
+        assert len(memo.known) < 100
+    assert calls.count("again") < 100 and len(calls) == len(set(calls)) + calls.count("again") - 1
+
+
+def test_a_worker_keeps_only_what_it_built_last():
+    one = built_once("test", b"1", lambda s: [s])
+    assert built_once("test", b"1", lambda s: [s]) is one
+    built_once("other", b"1", lambda s: [s])
+    assert built_once("test", b"1", lambda s: [s]) is not one
+
+
+def test_decoding_column_restores_texts(spark, documents, vocabulary, odd_texts):
+    encode, decode = byte_bpe_columns(spark, vocabulary("byte_bpe_50k.tiktoken"))
+    rows = documents(list(enumerate(odd_texts))).select("text", encode("text").alias("ids")).select("text", decode("ids").alias("back")).collect()
+    assert all(bytes(r["back"]).decode() == (r["text"] or "") for r in rows)
+
+
 def test_empty_tables(documents, vocabulary):
     none = documents([])
     assert pack_documents(none, vocabulary("word_bpe_49k.json")).count() == 0
@@ -82,6 +106,21 @@ def test_empty_tables(documents, vocabulary):
     assert encoding_digests(none, vocabulary("byte_bpe_50k.tiktoken")).count() == 0
 
 
+def fewest_sequences(counts, capacity):
+    """A number of sequences that no plan can go below.
+
+    Pieces of over half a sequence never meet. Beside those that leave less than ``least``,
+    no piece of that length fits; the other ones' gaps are all that smaller pieces can share.
+    """
+    bounds = []
+    for least in range(capacity // 2 + 1):
+        long = {n: k for n, k in counts.items() if 2 * n > capacity}
+        gaps = sum(k * (capacity - n) for n, k in long.items() if n <= capacity - least)
+        small = sum(k * n for n, k in counts.items() if least <= n and 2 * n <= capacity)
+        bounds.append(sum(long.values()) + max(0, -(-(small - gaps) // capacity)))
+    return max(bounds)
+
+
 def test_plans_use_every_piece_and_fill_gaps():
     draw = np.random.default_rng(3)
     for size in (1, 10, 400):
@@ -93,7 +132,6 @@ def test_plans_use_every_piece_and_fill_gaps():
             for x in pattern:
                 used[x] = used.get(x, 0) + n
         assert used == counts
-    total = sum(k * v for k, v in counts.items())
-    assert sum(n for n, _ in plan) <= -(-total // 100) + 2
+    assert sum(n for n, _ in plan) <= fewest_sequences(counts, 100) + 2
     # 60 needs 40, which only three pieces can fill exactly.
     assert plan_sequences({60: 5, 20: 5, 11: 5, 9: 5}, 100) == [(5, (60, 20, 11, 9))]
