@@ -134,4 +134,4 @@ def test_plans_use_every_piece_and_fill_gaps():
         assert used == counts
     assert sum(n for n, _ in plan) <= fewest_sequences(counts, 100) + 2
     # 60 needs 40, which only three pieces can fill exactly.
-    assert plan_sequences({60: 5, 20: 5, 11: 5, 9: 5}, 100) == [(5, (60, 20, 11, 9))]
+    assert plan_sequences({60: 5, 21: 5, 10: 5, 9: 5}, 100) == [(5, (60, 21, 10, 9))]
