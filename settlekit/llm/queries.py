@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, language_id, ngram_join, packing, quality_classifier, quality_rules, secret_scan, token_counts, topk_search
+from . import (
+    byte_bpe, clustering, fill_in_middle, language_id, ngram_join, packing, quality_classifier, quality_rules, secret_scan,
+    token_counts, topk_search, toxicity,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +75,20 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def byte_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level token ids and of the text decoded from them."""
     return byte_bpe.encoding_digests(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, its distance to the centroid and the clusters' inertia."""
+    return clustering.cluster_vectors(table(spark, folder, "embeddings"))
+
+
+def insertion_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document rearranged for insertion, and of what that restores to."""
+    return fill_in_middle.rearrangement_digests(table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learnt from the labels outside the held-out fold."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = toxicity.train_toxicity_model(docs, labels.where(toxicity.training_fold()))
+    return toxicity.score_toxicity(docs, model)
