@@ -21,6 +21,7 @@ from .operators.sampling import stratified_sample, uniform_draw
 from .plans import audits as A
 from .plans import settlement as S
 from .plans import steps as P
+from .plans import closing
 from .plans.forecast import forecast_documents
 from .plans.forecast import volume_anomalies as anomalies
 from .plans.ingest import ingest_prints as load
@@ -375,6 +376,20 @@ def late_file_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return restate(_t(spark, folder))
 
 
+def monthly_close_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """What every monthly close pays: its own month, and corrections of months paid before."""
+    target = scratch_path(spark, "closes")
+    closing.close_months(spark, _t(spark, folder), target)
+    return closing.read_adjustments(spark, target)
+
+
+def adjustment_details(spark: SparkSession, folder: str) -> DataFrame:
+    """The kiosk-days behind every correction of a paid month, with the cause."""
+    target = scratch_path(spark, "closes")
+    closing.close_months(spark, _t(spark, folder), target)
+    return closing.adjustment_details(closing.read_changes(spark, target))
+
+
 # Deliveries as received: workbooks and registry files with Arabic values.
 
 def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:

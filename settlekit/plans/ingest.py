@@ -20,13 +20,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..operators import cleaning
 from ..operators.panel import materialize
 from ..policy import DEFAULT_POLICY, Policy
 from ..schemas import CLEAN_PRINTS_COLUMNS
 from ..sources.sheets import decode_export_sheets, sheets_as_prints
+from ..sources.stored import stored_table
 
 DOCUMENTS_SCHEMA = (
     "row_no bigint, location string, machine_code bigint, doc_type string, "
@@ -41,18 +41,8 @@ class IngestResult:
     new_files: int
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, empty before its first load; any other trouble is raised."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _manifest(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, f"{folder}/manifest", MANIFEST_SCHEMA)
+    return stored_table(spark, f"{folder}/manifest", MANIFEST_SCHEMA)
 
 
 def loaded_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +88,7 @@ def ingest_prints(
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The loaded documents of committed batches, in the clean_prints layout."""
-    docs = _stored(spark, f"{folder}/documents", DOCUMENTS_SCHEMA)
+    docs = stored_table(spark, f"{folder}/documents", DOCUMENTS_SCHEMA)
     committed = loaded_files(spark, folder).select("batch").distinct()
     return docs.join(committed, "batch", "left_semi").select(*CLEAN_PRINTS_COLUMNS)
 
@@ -147,6 +137,6 @@ def read_sheet_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def read_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted sheet rows of committed batches, in the prints layout."""
     committed = loaded_files(spark, folder).select("batch").distinct()
-    rows = _stored(spark, f"{folder}/sheet_rows", SHEET_ROWS_SCHEMA)
+    rows = stored_table(spark, f"{folder}/sheet_rows", SHEET_ROWS_SCHEMA)
     return rows.join(committed, "batch", "left_semi").drop("batch")
 

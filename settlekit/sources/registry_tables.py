@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from .registry import RECORD_FIELDS, flatten_registry, registry_history
+from .stored import stored_table
 
 CURRENT_SCHEMA = (
     "family string, location string, machine_code bigint, name string, deploy_date date, "
@@ -31,11 +31,7 @@ ENTRY_SCHEMA = (
 
 def latest_version(spark: SparkSession, table: str) -> int:
     """Highest committed version, 0 when the table has none."""
-    try:
-        commits = spark.read.schema("version bigint").parquet(f"{table}/commits")
-    except AnalysisException:
-        return 0
-    v = commits.agg(F.max("version")).first()[0]
+    v = stored_table(spark, f"{table}/commits", "version bigint").agg(F.max("version")).first()[0]
     return int(v or 0)
 
 

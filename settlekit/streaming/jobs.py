@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from .. import schemas
 from ..functions.dates import month_start
@@ -28,6 +27,7 @@ from ..operators import cleaning, counts
 from ..plans import settlement as S
 from ..policy import DEFAULT_POLICY, Policy
 from ..schemas import MONEY
+from ..sources.stored import stored_table
 from ..sources.tables import Tables
 
 MACHINE = ["machine_code", "location"]
@@ -56,13 +56,6 @@ def _overwrite(df: DataFrame, path: str, *partition_by: str) -> None:
     )
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _run(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     if query.exception() is not None:
@@ -95,7 +88,7 @@ def run_daily_counts(
         if not days:
             return
         # Deltas are partitioned by day, so only the touched days' folders are read.
-        deltas = _read(spark, f"{table}/deltas", COUNT_DELTAS).filter(F.col("day").isin(days))
+        deltas = stored_table(spark, f"{table}/deltas", COUNT_DELTAS).filter(F.col("day").isin(days))
         restated = deltas.groupBy("day", "location", "machine_code", "doc_type").agg(
             F.sum("n").cast("bigint").alias("n")
         )
@@ -111,7 +104,7 @@ def run_daily_counts(
 
 
 def read_daily_counts(spark: SparkSession, table: str) -> DataFrame:
-    return _read(spark, f"{table}/counts", COUNTS).select(
+    return stored_table(spark, f"{table}/counts", COUNTS).select(
         "day", "location", "machine_code", "doc_type", "n"
     )
 
@@ -175,7 +168,7 @@ def run_ledger_upsert(
             "month", month_start("day")
         )
         _overwrite(delta, f"{table}/deltas", "month", "batch_id")
-        deltas = _read(spark, f"{table}/deltas", DAILY_DELTAS)
+        deltas = stored_table(spark, f"{table}/deltas", DAILY_DELTAS)
         measures = ["n_form_50", "n_form_125", "n_form_175", "documents"]
 
         def daily(frame: DataFrame) -> DataFrame:
@@ -214,7 +207,7 @@ def run_ledger_upsert(
 
 
 def read_ledger(spark: SparkSession, table: str) -> DataFrame:
-    return _read(spark, f"{table}/ledger", LEDGER).select(*schemas.LEDGER_COLUMNS)
+    return stored_table(spark, f"{table}/ledger", LEDGER).select(*schemas.LEDGER_COLUMNS)
 
 
 # Cancellation alerts ------------------------------------------------------------------
@@ -264,7 +257,7 @@ def run_cancellation_alerts(
         delta.unpersist()
         if not days:
             return
-        deltas = _read(spark, f"{table}/deltas", ALERT_DELTAS).filter(F.col("window_day").isin(days))
+        deltas = stored_table(spark, f"{table}/deltas", ALERT_DELTAS).filter(F.col("window_day").isin(days))
         alerts = deltas.groupBy(
             *MACHINE, "window_start", "window_day"
         ).agg(
@@ -285,6 +278,6 @@ def run_cancellation_alerts(
 
 
 def read_alerts(spark: SparkSession, table: str) -> DataFrame:
-    return _read(spark, f"{table}/alerts", ALERTS).select(
+    return stored_table(spark, f"{table}/alerts", ALERTS).select(
         *MACHINE, "window_start", "cancelled", "rows"
     )
