@@ -21,7 +21,7 @@ from .operators.sampling import stratified_sample, uniform_draw
 from .plans import audits as A
 from .plans import settlement as S
 from .plans import steps as P
-from .plans import closing
+from .plans import closing, faults, shifts, suggestions
 from .plans.forecast import forecast_documents
 from .plans.forecast import volume_anomalies as anomalies
 from .plans.ingest import ingest_prints as load
@@ -390,6 +390,21 @@ def adjustment_details(spark: SparkSession, folder: str) -> DataFrame:
     return closing.adjustment_details(closing.read_changes(spark, target))
 
 
+def data_fault_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Total payable as delivered and after correcting one kind of fault after another."""
+    return faults.data_fault_costs(_t(spark, folder))
+
+
+def location_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry records whose location is spelt nearly like an unregistered one."""
+    return suggestions.location_suggestions(_t(spark, folder))
+
+
+def volume_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lasting rises and falls in each kiosk's weekly documents, and when they began."""
+    return shifts.volume_shifts(_t(spark, folder))
+
+
 # Deliveries as received: workbooks and registry files with Arabic values.
 
 def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:

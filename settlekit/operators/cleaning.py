@@ -76,24 +76,39 @@ def trim_locations(prints: DataFrame) -> DataFrame:
     return prints.withColumn("location", F.trim("location"))
 
 
+def issued_after_export() -> Column:
+    return F.col("issued_at") > F.col("exported_at")
+
+
+def issued_long_before_export() -> Column:
+    """More than 60 days early: usually a mistyped year."""
+    return F.col("issued_at") < F.col("exported_at") - F.expr("INTERVAL 60 DAYS")
+
+
+def plausible_time() -> Column:
+    """Whether a row's issue time fits its export; rows missing either are not doubted."""
+    return ~F.coalesce(issued_after_export() | issued_long_before_export(), F.lit(False))
+
+
+def content_digest(*columns: str) -> list[Column]:
+    """Two 64-bit hashes that together stand for the columns' values, NULL apart from all others.
+
+    They travel through a shuffle instead of long texts such as names.
+    """
+    cells = [cell for c in columns for cell in (F.col(c).isNull(), F.col(c))]
+    return [F.xxhash64(*cells).alias("digest_1"), F.xxhash64(F.lit(1), *cells).alias("digest_2")]
+
+
 def dedupe_documents(prints: DataFrame) -> DataFrame:
     """Collapse rows that describe the same document, whatever file carried them.
 
     Two rows are the same document when equal in every content column (NULLs equal);
-    row_no and export columns are ignored.
+    row_no and export columns are ignored. Personal columns are compared by their digest and
+    not carried on.
     """
-    content = [
-        "location",
-        "machine_code",
-        "doc_type",
-        "doc_number",
-        "doc_owner",
-        "issued_at",
-        "applicant",
-        "kinship",
-        "print_status",
-    ]
-    return prints.dropDuplicates(content)
+    compared = ["location", "machine_code", "doc_type", "issued_at", "print_status"]
+    narrow = prints.select(*compared, "row_no", "export_file", "exported_at", *content_digest(*PERSONAL_COLUMNS))
+    return narrow.dropDuplicates([*compared, "digest_1", "digest_2"]).drop("digest_1", "digest_2")
 
 
 def strip_personal_data(prints: DataFrame) -> DataFrame:

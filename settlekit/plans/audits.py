@@ -300,9 +300,8 @@ def doc_type_audit(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame
 
 def issue_time_anomalies(tables: Tables) -> DataFrame:
     p = tables.prints.filter(F.col("issued_at").isNotNull())
-    after = F.col("issued_at") > F.col("exported_at")
-    too_early = F.col("issued_at") < F.col("exported_at") - F.expr("INTERVAL 60 DAYS")
-    return p.filter(after | too_early).select(
+    after = cleaning.issued_after_export()
+    return p.filter(after | cleaning.issued_long_before_export()).select(
         "export_file",
         "row_no",
         "machine_code",
