@@ -5,6 +5,7 @@
     python -m settlekit run month_settlement_backfill --month 2024-02 --tables /data/exports --out /data/out/ledger
     python -m settlekit run ledger_csv --tables /data/exports --out /data/out/ledger_csv
     python -m settlekit merge-registry --tables /data/exports --out /data/registry
+    python -m settlekit settle --files /data/received --tables /data/reference --out /data/out
 
 The session comes from ``spark-submit`` or the local defaults; checkpoints go to
 ``spark.checkpoint.dir``, which must name a folder every executor can reach.
@@ -18,10 +19,12 @@ import inspect
 from pyspark.sql import SparkSession
 
 from . import jobs
+from .operators.reshape import order_report
 from .plans import settlement as S
+from .plans.delivery import scan_delivery, settle_delivery
 from .sinks import html, writers
 from .sources.registry_tables import merge_history, merge_registry
-from .sources.tables import Tables
+from .sources.tables import Tables, read_holidays, read_rate_card
 
 
 def _job_names() -> list[str]:
@@ -35,6 +38,10 @@ def _write(name: str, spark: SparkSession, tables_dir: str, out: str, fmt: str,
     t = Tables.from_folder(spark, tables_dir)
     if name == "settlement_ledger":
         writers.write_ledger(S.settlement_ledger(t), out, fmt)
+    elif name in ("workbook_exports", "dedup_settlement_ledger", "trimmed_settlement_ledger", "combined_settlement_ledger"):
+        writers.write_ledger(getattr(jobs, name)(spark, tables_dir), out, fmt)
+    elif name == "settlement_report":
+        writers.write_table(order_report(S.settlement_report(t)), out, fmt)
     elif name == "month_settlement_backfill":
         if not month:
             raise SystemExit("month_settlement_backfill needs --month, for example 2024-02")
@@ -64,6 +71,11 @@ def main(argv=None) -> None:
     merge = sub.add_parser("merge-registry", help="merge registry snapshots into the current and history tables")
     merge.add_argument("--tables", required=True)
     merge.add_argument("--out", required=True, help="folder holding the current/ and history/ tables")
+    settle = sub.add_parser("settle", help="settle a folder of export and registry files as it lies")
+    settle.add_argument("--files", required=True, help="folder with CSV and Excel exports and registry files (JSON)")
+    settle.add_argument("--tables", required=True, help="folder holding rate_card.parquet and holidays.parquet")
+    settle.add_argument("--out", required=True, help="folder for ledger, statements, reports, totals and quarantine")
+    settle.add_argument("--registry-date", help=r"pattern of the date in registry file names, such as \d{4}-\d\d-\d\d")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(_job_names() + ["ledger_csv"]))
@@ -74,6 +86,11 @@ def main(argv=None) -> None:
         merge_registry(spark, docs, f"{args.out}/current")
         merge_history(spark, docs, f"{args.out}/history")
         return
+    if args.command == "settle":
+        delivery = scan_delivery(spark, args.files, args.registry_date)
+        rates, holidays = read_rate_card(spark, f"{args.tables}/rate_card.parquet"), read_holidays(spark, f"{args.tables}/holidays.parquet")
+        settle_delivery(spark, delivery, rates, holidays, args.out)
+        return
     _write(args.name, spark, args.tables, args.out, args.format, args.month)
 
 

@@ -19,12 +19,6 @@ ARABIC_WEEKDAYS = {
 }
 
 
-def parse_timestamp(text: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Time-zone-free timestamp from text in a known layout; malformed text raises."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.to_timestamp_ntz(c, F.lit(fmt))
-
-
 def to_day(ts: Column | str) -> Column:
     """Calendar date of a timestamp."""
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)

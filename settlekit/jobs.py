@@ -24,8 +24,10 @@ from .plans import steps as P
 from .plans import closing, faults, shifts, suggestions
 from .plans.forecast import forecast_documents
 from .plans.forecast import volume_anomalies as anomalies
+from .plans.delivery import Delivery, settle_delivery
+from .plans.ingest import ingest_export_sheets as load_sheets
 from .plans.ingest import ingest_prints as load
-from .plans.ingest import read_documents
+from .plans.ingest import read_documents, read_sheet_rows
 from .plans.restatement import late_file_restatement as restate
 from .session import scratch_path
 from .sinks.html import arabic_labels, write_html
@@ -33,7 +35,7 @@ from .sinks.html import render_location_html as render
 from .sinks.html import render_statement_html as render_statements
 from .sinks.writers import read_ledger, read_ledger_csv, write_ledger, write_ledger_csv
 from .sources import registry as R
-from .sources.sheets import decode_export_sheets, sheets_as_prints
+from .sources.sheets import SHEET_COLUMNS, code_values, decode_export_sheets, sheets_as_prints
 from .sources.sheets import union_exports as union
 from .sources.tables import Tables
 from .sources.workbooks import decode_workbooks
@@ -329,8 +331,14 @@ def daily_network_totals(spark: SparkSession, folder: str) -> DataFrame:
 # Export sheets, ingestion and deliveries.
 
 def ingest_export_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed print rows decoded from pasted CSV export sheets."""
-    return decode_export_sheets(_t(spark, folder).export_sheets).rows
+    """Load the CSV export sheets into a fresh table under the checkpoint root, each sheet once.
+
+    Lines that can't be typed are quarantined there with file, line number and reason. Returns
+    the typed rows as read back.
+    """
+    target = scratch_path(spark, "sheets")
+    load_sheets(spark, _t(spark, folder).export_sheets, target)
+    return read_sheet_rows(spark, target).withColumnRenamed("export_file", "file_name").select(*SHEET_COLUMNS)
 
 
 def union_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,16 +429,31 @@ def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{target}/rows")
 
 
-def _delivery(spark: SparkSession, folder: str) -> Tables:
-    """The settlement inputs of a delivery: its workbooks' rows and its registry files."""
-    registry = spark.read.parquet(f"{folder}/registry_files.parquet").select(
+def _registry_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/registry_files.parquet").select(
         F.col("file_name").alias("doc_id"), F.col("received_at").alias("fetched_at"), "body"
     )
+
+
+def _delivery(spark: SparkSession, folder: str) -> Tables:
+    """The settlement inputs of a delivery: its workbooks' rows and its registry files."""
     return dataclasses.replace(
-        _t(spark, folder), prints=sheets_as_prints(ingest_workbooks(spark, folder)), registry_docs=registry
+        _t(spark, folder), prints=sheets_as_prints(ingest_workbooks(spark, folder)), registry_docs=_registry_files(spark, folder)
     )
 
 
+def folder_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Settle CSV exports, Excel exports and registry files together, to monthly totals per kiosk.
+
+    Ledger, statements, printed reports and the quarantine are stored under the checkpoint root.
+    """
+    tables = _t(spark, folder)
+    sheets = decode_export_sheets(tables.export_sheets)
+    files = spark.read.parquet(f"{folder}/export_workbooks.parquet").select(F.col("file_name").alias("path"), "content")
+    delivery = Delivery([dataclasses.replace(sheets, rows=code_values(sheets.rows)), decode_workbooks(files)], _registry_files(spark, folder))
+    return settle_delivery(spark, delivery, tables.rate_card, tables.holidays, scratch_path(spark, "folder"))
+
+
 def workbook_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Settle a delivery of workbooks and registry files; the ledger is stored by month."""
     target = scratch_path(spark, "workbook_ledger")

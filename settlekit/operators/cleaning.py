@@ -63,14 +63,10 @@ def drop_cancelled(df: DataFrame, statuses=("cancelled",)) -> DataFrame:
 
 
 def drop_test_machines(df: DataFrame, codes=(9999,)) -> DataFrame:
-    """Removes the test kiosks; a NULL code is left for ``drop_null_keys``."""
+    """Removes the test kiosks; a NULL code stays."""
     return df.filter(F.col("machine_code").isNull() | not_test_machine(codes))
 
 
-def drop_null_keys(df: DataFrame, keys=KEY_COLUMNS) -> DataFrame:
-    return df.dropna(subset=list(keys))
-
-
 def trim_locations(prints: DataFrame) -> DataFrame:
     """Trim surrounding spaces from print locations (the optional trim mode)."""
     return prints.withColumn("location", F.trim("location"))
@@ -139,7 +135,6 @@ __all__ = [
     "clean_prints",
     "dedupe_documents",
     "drop_cancelled",
-    "drop_null_keys",
     "drop_test_machines",
     "has_keys",
     "not_cancelled",

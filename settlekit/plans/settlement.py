@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..functions.dates import arabic_day_name, day_name, month_start
+from ..functions.dates import arabic_day_name, day_name, month_label, month_start
 from ..operators import cleaning, counts
 from ..operators.panel import densify, materialize, span_bounds, with_day_status
 from ..operators.reshape import commission_by_type, row_total, with_subtotals
@@ -156,12 +156,13 @@ def month_settlement_backfill(
     return ledger_columns(p)
 
 
-def settlement_report(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def settlement_report(tables: Tables, policy: Policy = DEFAULT_POLICY, settled: DataFrame | None = None) -> DataFrame:
     """Wide daily report: counts and commission per priced form, totals, statuses, payable.
 
-    Columns follow the printed report's order; day_name is the Arabic weekday.
+    Columns follow the printed report's order; day_name is the Arabic weekday. ``settled`` may
+    give a settlement panel that is already there.
     """
-    p = settlement_panel(tables, policy)
+    p = settlement_panel(tables, policy) if settled is None else settled
     types = sorted(policy.priced_types, key=lambda t: str(t))
     wide = commission_by_type(p, tables.rate_card, types)
     earned = row_total([f"comm_{t}" for t in types]).cast(MONEY)
@@ -243,7 +244,7 @@ def network_monthly_totals(ledger: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("payable") > F.col("earned"), F.col("payable") - F.col("earned"))),
             F.lit(0),
         ).cast(MONEY).alias("topup"),
-    ).withColumn("label", F.date_format("month", "MMM, yyyy")).select(
+    ).withColumn("label", month_label("month")).select(
         "month", "label", "kiosks", "kiosk_days", "earned", "payable", "topup"
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
+from ..functions.dates import month_label
 from ..functions.keys import machine_key, split_machine_key
 from ..operators import cleaning, counts
 from ..operators.panel import (
@@ -166,6 +167,6 @@ def period_check(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
         n.alias("n_months"),
         "first_day",
         "last_day",
-        F.when(n == 1, F.date_format("first_day", "MMM, yyyy")).alias("label"),
+        F.when(n == 1, month_label("first_day")).alias("label"),
         (n == 1).alias("single_month"),
     )

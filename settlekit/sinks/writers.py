@@ -33,8 +33,15 @@ def write_ledger(ledger: DataFrame, path: str, fmt: str = "parquet", backfill: b
     )
 
 
+LEDGER_SCHEMA = (
+    "machine_code bigint, location string, day date, earned decimal(18,2), day_name string, day_status string, "
+    "machine_status string, payable decimal(18,2), month date"
+)
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The stored ledger; one without rows has no files to tell its columns."""
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=()) -> None:

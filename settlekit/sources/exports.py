@@ -11,15 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from .sheets import ARABIC_HEADERS, DecodedSheets, code_values, decode_export_sheets, sheets_as_prints
-
-ENGLISH_BY_ARABIC = {v: k for k, v in ARABIC_HEADERS.items()}
-
-
-def rename_headers(df: DataFrame, mapping: dict[str, str] = ENGLISH_BY_ARABIC) -> DataFrame:
-    """Rename columns by name (unknown columns keep their names)."""
-    return df.withColumnsRenamed({c: mapping[c.strip()] for c in df.columns if c.strip() in mapping})
-
+from .sheets import DecodedSheets, code_values, decode_export_sheets, sheets_as_prints
 
 def scan_csv_exports(spark: SparkSession, path: str, glob: str | None = None) -> DecodedSheets:
     """Typed, coded rows of all CSV exports under ``path``, and the lines that can't be typed.
@@ -50,15 +42,21 @@ def scan_exports(
     return reader.schema(schemas.PRINTS).format(fmt).load(path)
 
 
-def read_registry_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+def read_registry_files(
+    spark: SparkSession, path: str, glob: str | None = None, date_in_name: str | None = None
+) -> DataFrame:
     """Registry JSON files as snapshot rows (doc_id, fetched_at, body).
 
-    Each file is one multi-line JSON document read whole; the snapshot time is the
-    file's modification time and the id a hash of its path.
+    Each file is one multi-line JSON document read whole; its id is its name. Its time is the
+    date that the pattern ``date_in_name`` finds in the name (as ``yyyy-MM-dd``). Without a
+    pattern the time of the last modification counts, which copying a file can change.
     """
-    raw = spark.read.text(path, wholetext=True, pathGlobFilter=glob)
-    return raw.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
-        F.regexp_replace("value", "^﻿", "").alias("body"),
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1)
+    time = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    if date_in_name:
+        found = F.regexp_extract(name, date_in_name, 0)
+        missing = F.raise_error(F.concat(F.lit("no date in the name of registry file "), name)).cast("timestamp_ntz")
+        time = F.coalesce(F.try_to_date(found, "yyyy-MM-dd").cast("timestamp_ntz"), missing)
+    return spark.read.text(path, wholetext=True, pathGlobFilter=glob).select(
+        name.alias("doc_id"), time.alias("fetched_at"), F.regexp_replace("value", "^\ufeff", "").alias("body")
     )

@@ -6,6 +6,7 @@ All names, codes and serials here are made up for the tests.
 import csv
 import datetime as dt
 import io
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from settlekit.sources.exports import scan_csv_exports
 from settlekit.sources.registry import flatten_registry, load_registry
 from settlekit.sources.sheets import ARABIC_HEADERS, decode_export_sheets
 from settlekit.sources.tables import Tables
+from settlekit.sources.workbooks import decode_xlsx
 
 ROW = ["1", "Mall", "1001", "استمارة فئة 50 جنيه", "s1", "o", "2024-01-04 09:00:00", "a", "self", ""]
 
@@ -51,6 +53,67 @@ def test_line_ends_inside_quotes_belong_to_the_field(spark):
     assert got.quarantine.count() == 0
 
 
+def test_stray_quotes_lose_no_lines(spark):
+    """Quotes within text, after a closing quote, across line ends, and never closed."""
+    plain = ",".join(ROW)
+    odd = [
+        plain.replace("Mall", '5" Mall'), plain.replace("Mall", 'Mall "East"'), plain.replace("Mall", '"two\nlines" and "more'),
+        plain.replace("Mall", '"a ""b"", c"'), plain.replace("Mall", '""'), plain.replace("Mall", '"""x"""'), plain.replace("Mall", ' "x"'), "", plain,
+        plain.replace("Mall", '"never closed'), plain,
+    ]
+    for end in ("\r\n", "\n"):
+        text = end.join([",".join(ARABIC_HEADERS.values()), *odd])
+        want = [r for r in list(csv.reader(io.StringIO(text, newline="")))[1:] if r]
+        df = spark.createDataFrame([("f", None, text)], "file_name string, received_at timestamp_ntz, sheet_text string")
+        got = decode_export_sheets(df)
+        assert sorted(r["location"] or "" for r in got.rows.collect()) == sorted(r[1] for r in want if len(r) == 10)
+        assert got.quarantine.count() == sum(len(r) != 10 for r in want) == 1
+
+
+def test_a_folder_is_settled_by_one_command(spark, data_root, workdir):
+    """From files to a ledger by month, with a damaged workbook and unusual ones among them."""
+    tables = {t: spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet") for t in ("export_sheets", "export_workbooks", "registry_files")}
+    for r in tables["export_sheets"].collect():
+        with open(f"{workdir}/{r['file_name'].rsplit('.', 1)[0]}.csv", "w", encoding="utf-8", newline="") as f:
+            f.write(r["sheet_text"])
+    for r in tables["export_workbooks"].collect():
+        with open(f"{workdir}/{r['file_name']}", "wb") as f:
+            f.write(r["content"])
+    with open(f"{workdir}/empty.xlsx", "wb") as f, zipfile.ZipFile(f, "w") as z:
+        z.writestr("xl/workbook.xml", '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"/>')
+    for r in tables["registry_files"].collect():
+        with open(f"{workdir}/{r['received_at']:%Y-%m-%d} {r['file_name']}", "w", encoding="utf-8") as f:
+            f.write(r["body"])
+    out = f"{workdir}/out"
+    command.main(["settle", "--files", workdir, "--tables", f"{data_root}/sf0.001", "--out", out, "--registry-date", r"\d{4}-\d\d-\d\d"])
+    totals = jobs.folder_settlement(spark, f"{data_root}/sf0.001")
+    stored = spark.read.parquet(f"{out}/totals")
+    assert totals.count() and totals.exceptAll(stored).count() == stored.exceptAll(totals).count() == 0
+    ledger = spark.read.parquet(f"{out}/ledger")
+    assert ledger.agg(F.sum("payable")).first() == totals.agg(F.sum("payable")).first() and "month" in ledger.columns
+    bad = spark.read.parquet(f"{out}/quarantine")
+    assert bad.where("file_name = 'empty.xlsx' AND reason = 'unreadable_workbook'").count() == 1
+    page = spark.read.text(f"{out}/reports", wholetext=True).first()["value"]
+    assert 'dir="rtl"' in page and "يوم شغل" in page and "weekly_off" not in page
+
+
+def test_cells_without_references_follow_each_other():
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets><sheet name="S" sheetId="1" r:id="a"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="a" Target="s.xml"/></Relationships>')
+        z.writestr("xl/s.xml", f'<worksheet xmlns="{main}"><sheetData><row><c><v>1</v></c><c r="C1"><v>3</v></c><c><v>4</v></c></row></sheetData></worksheet>')
+    assert decode_xlsx(out.getvalue()) == [["1", "", "3", "4"]]
+
+
+def test_a_delivery_without_rows_gives_empty_results(spark, data_root, workdir):
+    for t in ("prints", "registry_docs", "export_sheets", "rate_card", "holidays", "export_workbooks", "registry_files"):
+        spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet").limit(0).write.parquet(f"{workdir}/{t}.parquet")
+    assert jobs.workbook_exports(spark, workdir).count() == jobs.folder_settlement(spark, workdir).count() == 0
+
+
 def test_workbooks_settle_like_their_coded_rows(spark, small):
     rows = jobs.ingest_workbooks(spark, small)
     types = {r[0] for r in rows.select("doc_type").distinct().collect()}
