@@ -254,7 +254,11 @@ def training_fold(doc_id: str = "doc_id", folds: int = 5, held_out: int = 0):
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``held_out``, ``lang_pred``, ``score`` and ``spans`` of every whole text."""
+    """``doc_id``, ``held_out``, ``lang_pred``, ``score`` and ``spans`` of every whole text.
+
+    A NULL text counts as one without letters; repeated rows and NULL ids give a row each, other
+    columns are ignored and an empty table gives no rows.
+    """
     identify = language_column(docs.sparkSession, model)
     return docs.select(
         F.col(doc_id).alias("doc_id"), (~training_fold(doc_id)).alias("held_out"), identify(F.col(text)).alias("found")

@@ -429,6 +429,7 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, share: int = 80, doc_id: st
     words have no duplicates, and rows without an id all stay.
     """
     groups = similar_documents(docs, size, share, doc_id, text)
-    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept")).distinct()
-    kept = docs.join(firsts, F.col(doc_id) == F.col("kept"), "left_semi").dropDuplicates([doc_id])
+    # Under the id's own name, the join can't confuse it with another column of the documents.
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias(doc_id)).distinct()
+    kept = docs.join(firsts, doc_id, "left_semi").dropDuplicates([doc_id])
     return kept.unionByName(docs.where(F.col(doc_id).isNull()))

@@ -147,7 +147,9 @@ def train_quality_model(
     got = rows.select("id", "text", F.col("n_chars").cast("double"), F.col("label").cast("int")).mapInPandas(
         describe, "id long, ids binary, vals binary, label int"
     )
-    examples = sorted((r["id"], bytes(r["ids"]), bytes(r["vals"]), r["label"]) for r in got.toLocalIterator())
+    # An id may occur in any number of rows; one of them teaches.
+    one = got.groupBy("id").agg(F.min(F.struct("ids", "vals", "label")).alias("e")).select("id", "e.*")
+    examples = sorted((r["id"], bytes(r["ids"]), bytes(r["vals"]), r["label"]) for r in one.toLocalIterator())
     return fit([(np.frombuffer(i, "<i4"), np.frombuffer(v, "<f4"), y) for _, i, v, y in examples])
 
 
@@ -173,7 +175,8 @@ def score_quality(
 ) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from ``threshold`` on) per row.
 
-    NULL texts are scored like empty ones.
+    NULL texts are scored like empty ones; repeated rows and NULL ids give a row each, other
+    columns are ignored and an empty table gives no rows.
     """
     score = quality_column(docs.sparkSession, model)
     return docs.select(

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 #: White space between words: space, tab, line feed, vertical tab, form feed, return.
 SPACE = r"[\x20\x09-\x0D]"
+#: A word without small letters but with two capitals in a row. Nothing is tried twice: a word
+#: is read at most three times, however long it is.
+SHOUTED = r"(?<![^ ])(?=[^ \p{Ll}]++(?![^ ]))(?=[^ ]*?\p{Lu}{2})[^ ]++"
 #: Characters that pile up in markup, code leftovers and tables.
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -112,7 +115,7 @@ def measure(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Data
                 "n_lines": F.col("n_lines"),
                 "n_dup_lines": F.col("n_dup_lines"),
                 "n_repeat_words": F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0)),
-                "n_shouted": count(r"(?<![^ ])[^ \p{Ll}]*\p{Lu}{2}[^ \p{Ll}]*(?![^ ])"),
+                "n_shouted": count(SHOUTED),
                 "n_letter_words": count(r"\p{L}[^ ]*"),
             }.items()
         ],
@@ -159,7 +162,9 @@ def judge_documents(docs: DataFrame, policy: str = "v1") -> DataFrame:
     """Measurements, failed rules and the verdict of ``policy`` for each document.
 
     ``base_failed`` tells documents too short or too repetitive for any policy;
-    ``kept`` is false for these and else what the policy says.
+    ``kept`` is false for these and else what the policy says. Texts that are NULL have no
+    words and fail; repeated rows and NULL ids give a row each, other columns are ignored and an
+    empty table gives no rows.
     """
     ledger = rule_ledger(measure(docs))
     base = ~passes(POLICIES["base"])

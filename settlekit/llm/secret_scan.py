@@ -31,6 +31,12 @@ ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 LONG = 16
 TOKEN = rf"[A-Za-z0-9+/_=-]{{{LONG},}}"
 SPANS = "array<struct<start:int,kind:int,end:int>>"
+#: Where a text can be cut without touching any match: at characters that no match holds, and
+#: at single spaces that don't stand beside a colon or an equals sign.
+CUT = r"""(?:[^A-Za-z0-9+/_.=:'"\x20-]|(?<![:=\x20])\x20(?![:=\x20]))"""
+#: Texts are scanned in pieces of about this many characters, so that finding what stands at a
+#: position never has to count through a long text.
+PIECE = 2000
 
 
 def spans_of(text: Column, pattern: str, kind: int, group: int = 0, least: int = 0) -> Column:
@@ -59,20 +65,28 @@ def spans_of(text: Column, pattern: str, kind: int, group: int = 0, least: int =
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """Log-likelihood ratios of all pairs of characters, random against ordinary."""
+    """Log-likelihood ratios of all pairs of characters, random against ordinary.
+
+    Random strings without small letters have their own ratios, ``capitals``.
+    """
 
     ratios: tuple[float, ...]
+    capitals: tuple[float, ...]
     threshold: float = 15.0
 
     def ratio(self, token: Column) -> Column:
         """The log-likelihood ratio of a token; positive if random is likelier."""
-        table = F.array(*[F.lit(x) for x in self.ratios])
-        number = lambda i: F.instr(F.lit(ALPHABET), F.substring(token, i, 1)) - 1
-        return F.aggregate(
-            F.sequence(F.lit(1), F.char_length(token) - 1),
-            F.lit(0.0),
-            lambda total, i: total + F.get(table, number(i) * len(ALPHABET) + number(i + 1)),
-        )
+        mixed, capitals = (F.array(*[F.lit(x) for x in r]) for r in (self.ratios, self.capitals))
+        numbers = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
+
+        def total(table: Column) -> Column:
+            def add(acc: Column, n: Column) -> Column:
+                pair = F.when(acc["before"] >= 0, F.get(table, acc["before"] * len(ALPHABET) + n)).otherwise(0.0)
+                return F.struct((acc["total"] + pair).alias("total"), n.alias("before"))
+
+            return F.aggregate(numbers, F.struct(F.lit(0.0).alias("total"), F.lit(-1).alias("before")), add, lambda acc: acc["total"])
+
+        return F.when(token == F.upper(token), total(capitals)).otherwise(total(mixed))
 
 
 def labelled_strings(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -80,7 +94,7 @@ def labelled_strings(docs: DataFrame, text: str = "text") -> DataFrame:
 
     From every text: tokens of eight or more characters are ordinary, unless they are part
     of a secret that a pattern finds; those secrets and a digest of each text, written in
-    base 64, are random.
+    base 64 as it is and in capitals, are random.
     """
     texts = docs.select(F.col(text).alias("text")).where("text != ''")
     plain, secrets = F.col("text"), []
@@ -90,7 +104,7 @@ def labelled_strings(docs: DataFrame, text: str = "text") -> DataFrame:
     digest = F.regexp_replace(F.base64(F.unhex(F.sha2("text", 256))), "=", "")
     pick = lambda values, label: F.transform(values, lambda v: F.struct(v.alias("value"), F.lit(label).alias("is_random")))
     ordinary = F.regexp_extract_all(plain, F.lit(r"[A-Za-z0-9+/_=-]{8,}"), F.lit(0))
-    both = F.concat(pick(F.concat(*secrets, F.array(digest)), True), pick(ordinary, False))
+    both = F.concat(pick(F.concat(*secrets, F.array(digest, F.upper(digest))), True), pick(ordinary, False))
     return texts.select(F.explode(both).alias("s")).select("s.*")
 
 
@@ -101,19 +115,24 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     samples all ratios are 0 and no token is called random.
     """
     size = len(ALPHABET)
+    kind = F.when(~F.col("is_random"), "ordinary").when(F.col("value") == F.upper("value"), "capitals").otherwise("mixed")
     # Looking ahead finds overlapping pairs in one pass, however long a value is.
-    pairs = samples.select("is_random", F.explode(F.regexp_extract_all("value", F.lit("(?=(..))"), F.lit(1))).alias("pair"))
-    counts = {True: [1.0] * size**2, False: [1.0] * size**2}
-    # At most two rows for each pair of characters.
-    for r in pairs.groupBy("is_random", "pair").agg(F.count("*").alias("n")).collect():
+    pairs = samples.select(kind.alias("kind"), F.explode(F.regexp_extract_all("value", F.lit("(?=(..))"), F.lit(1))).alias("pair"))
+    counts = {k: [1.0] * size**2 for k in ("ordinary", "capitals", "mixed")}
+    # At most three rows for each pair of characters.
+    for r in pairs.groupBy("kind", "pair").agg(F.count("*").alias("n")).collect():
         a, b = map(ALPHABET.find, r["pair"])
         if a >= 0 and b >= 0:
-            counts[r["is_random"]][a * size + b] += r["n"]
-    ratios = []
-    for a in range(size):
-        random, ordinary = (counts[k][a * size : (a + 1) * size] for k in (True, False))
-        ratios += [round(math.log(x / sum(random)) - math.log(y / sum(ordinary)), 4) for x, y in zip(random, ordinary)]
-    return RandomnessModel(tuple(ratios))
+            counts[r["kind"]][a * size + b] += r["n"]
+
+    def against_ordinary(kind: str) -> tuple[float, ...]:
+        ratios = []
+        for a in range(size):
+            random, ordinary = (counts[k][a * size : (a + 1) * size] for k in (kind, "ordinary"))
+            ratios += [round(math.log(x / sum(random)) - math.log(y / sum(ordinary)), 4) for x, y in zip(random, ordinary)]
+        return tuple(ratios)
+
+    return RandomnessModel(against_ordinary("mixed"), against_ordinary("capitals"))
 
 
 def find_secrets(text: Column) -> tuple[Column, Column]:
@@ -125,6 +144,11 @@ def find_secrets(text: Column) -> tuple[Column, Column]:
     return F.sort_array(base), spans_of(text, TOKEN, len(PATTERNS))
 
 
+def pieces_of(text: Column) -> Column:
+    """The text in pieces that no match crosses; only one without any cut is longer than usual."""
+    return F.regexp_extract_all(text, F.lit(rf"(?s).{{{PIECE}}}.*?{CUT}|.+"), F.lit(0))
+
+
 def parts_outside(token: Column, base: Column) -> Column:
     """The long parts of a token's span that no span of ``base``, in order, covers."""
 
@@ -141,21 +165,36 @@ def parts_outside(token: Column, base: Column) -> Column:
 
 
 def scan_texts(docs: DataFrame, model: RandomnessModel, text: str = "text") -> DataFrame:
-    """``docs`` as column ``row`` (a struct), with its ``content``, ``base`` and ``spans``.
+    """``docs`` as column ``row`` (a struct), and the ``pieces`` of each text, empty if NULL.
 
-    ``content`` is the text, empty if NULL; ``base`` has the spans of the patterns and
-    ``spans`` those and the tokens called random, or what the patterns leave of them.
+    A piece has its ``text``, ``base`` with the spans of the patterns, and ``spans`` with those
+    and the tokens called random, or what the patterns leave of them, counted from its start.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("content"))
-    base, tokens = find_secrets(F.col("content"))
-    found = rows.select("row", "content", base.alias("base"), tokens.alias("tokens"))
 
-    def is_new(t: Column) -> Column:
-        token = F.col("content").substr(t["start"] + 1, t["end"] - t["start"])
-        return model.ratio(token) > model.threshold
+    def find(piece: Column) -> Column:
+        base, tokens = find_secrets(piece)
+        return F.struct(piece.alias("text"), base.alias("base"), tokens.alias("tokens"))
+
+    def judge(piece: Column) -> Column:
+        is_new = lambda t: model.ratio(piece["text"].substr(t["start"] + 1, t["end"] - t["start"])) > model.threshold
+        parts = F.flatten(F.transform(piece["tokens"], lambda t: parts_outside(t, piece["base"])))
+        spans = F.when(F.size(piece["tokens"]) > 0, F.sort_array(F.concat(piece["base"], F.filter(parts, is_new)))).otherwise(piece["base"])
+        return F.struct(piece["text"].alias("text"), piece["base"].alias("base"), spans.alias("spans"))
+
+    return rows.select("row", F.transform(F.transform(pieces_of(F.col("content")), find), judge).alias("pieces"))
+
 
-    parts = F.flatten(F.transform("tokens", lambda t: parts_outside(t, F.col("base"))))
-    return found.select("row", "content", "base", F.sort_array(F.concat("base", F.filter(parts, is_new))).alias("spans"))
+def in_whole_text(pieces: Column) -> Column:
+    """``base`` and ``spans`` of all pieces, counted from the start of the text."""
+    moved = lambda spans, by: F.transform(spans, lambda s: F.struct((s["start"] + by).alias("start"), s["kind"].alias("kind"), (s["end"] + by).alias("end")))
+
+    def add(acc: Column, piece: Column) -> Column:
+        joined = [F.concat(acc[name], moved(piece[name], acc["at"])).alias(name) for name in ("base", "spans")]
+        return F.struct((acc["at"] + F.char_length(piece["text"])).alias("at"), *joined)
+
+    none = F.array().cast(SPANS)
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("base"), none.alias("spans")), add)
 
 
 def span_list(spans: Column) -> Column:
@@ -168,9 +207,11 @@ def report_secrets(docs: DataFrame, model: RandomnessModel, doc_id: str = "doc_i
     """Per document: how many secrets of each kind, and where.
 
     Columns: doc_id, n_assign, n_access, n_hex, n_random, base_sha256 (digest of the spans
-    that the patterns find) and spans (all of them). A NULL text counts as empty.
+    that the patterns find) and spans (all of them). A NULL text counts as empty, repeated rows
+    and NULL ids give a row each, other columns are ignored and an empty table gives no rows.
     """
-    found = scan_texts(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), model)
+    scanned = scan_texts(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), model)
+    found = scanned.select("row", in_whole_text(F.col("pieces")).alias("all")).select("row", "all.base", "all.spans")
     count = lambda k: F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long")
     return found.select(
         "row.doc_id",
@@ -184,14 +225,17 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text",
     """``docs`` with every secret in ``text`` replaced by ``mark``; all rows and columns stay."""
     found = scan_texts(docs, model, text)
 
-    def replace(acc: Column, s: Column) -> Column:
-        # A span that overlaps the one before only extends it.
-        kept = F.when(s["start"] >= acc["at"], F.concat(F.col("content").substr(acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark))).otherwise("")
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.concat(acc["text"], kept).alias("text"))
+    def replace(piece: Column) -> Column:
+        def add(acc: Column, s: Column) -> Column:
+            # A span that overlaps the one before only extends it.
+            before = F.concat(piece["text"].substr(acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark))
+            new = F.when(s["start"] >= acc["at"], before).otherwise("")
+            return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.concat(acc["text"], new).alias("text"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    clean = F.aggregate(
-        "spans", start, replace, lambda acc: F.concat(acc["text"], F.col("content").substr(acc["at"] + 1, F.char_length("content")))
-    )
-    redacted = F.when(F.size("spans") > 0, clean).otherwise(F.col(f"row.`{text}`"))
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+        rest = lambda acc: F.concat(acc["text"], piece["text"].substr(acc["at"] + 1, F.char_length(piece["text"])))
+        return F.when(F.size(piece["spans"]) > 0, F.aggregate(piece["spans"], start, add, rest)).otherwise(piece["text"])
+
+    has_any = F.exists("pieces", lambda p: F.size(p["spans"]) > 0)
+    redacted = F.when(has_any, F.array_join(F.transform("pieces", replace), "")).otherwise(F.col(f"row.`{text}`"))
     return found.select(*[redacted.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns])

@@ -1,4 +1,5 @@
 import re
+import time
 from collections import defaultdict
 
 from settlekit.llm.quality_rules import POLICIES, RULES, ablations, judge_documents, mask, measure, rule_ledger
@@ -26,6 +27,14 @@ def test_measurements_match_plain_counting(documents, odd_texts):
     assert got == {i: measured(t) for i, t in rows}
 
 
+def test_shouted_words_and_long_runs_of_capitals(documents):
+    cases = {"AB": 1, "A": 0, "ABc": 0, "aBC": 0, "A1B2": 0, "1AB-2": 1, "ÄÖ!": 1, "AB CD ef": 2, "": 0, "AB\nCD\tE": 2, "A" * 500_000 + "b": 0, "A" * 500_000: 1}
+    began = time.monotonic()
+    got = {r["doc_id"]: r["n_shouted"] for r in measure(documents(list(enumerate(cases)))).collect()}
+    assert got == dict(enumerate(cases.values()))
+    assert time.monotonic() - began < 60
+
+
 def test_verdicts_and_ablations(documents):
     prose = "The quick brown fox jumps over the lazy dog while seven small birds watch from an old tree"
     rows = [(1, prose), (2, "too short"), (3, prose.upper().replace(" ", "!! ")), (4, "a b c d e f g " * 5), (5, " ".join(w + "***" for w in prose.split())), (None, None)]
