@@ -27,6 +27,11 @@ def built_once(kind: str, source: bytes, build: Callable[[bytes], Any]) -> Any:
     return _built[key]
 
 
+def forget_built() -> None:
+    """Let go of what earlier stages left in this worker; for functions that need its memory."""
+    _built.clear()
+
+
 class WordMemo:
     """What ``compute`` gives for words, remembered in up to about ``limit`` bytes."""
 

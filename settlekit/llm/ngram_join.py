@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from ..operators.graph import connected_components
 from ..operators.panel import materialize
 from ..session import scratch_path
+from .memo import forget_built
 
 #: Most n-grams of a path that are compared before the bounds are checked again.
 STRIDE = 24
 #: N-grams that one task counts, and that one row carries to the counting tasks.
-COUNTED, CARRIED = 3_000_000, 1_000_000
+COUNTED, CARRIED = 1_500_000, 500_000
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype="uint64")
 
 
@@ -228,8 +229,9 @@ def set_columns(size: int):
 
     @F.pandas_udf("struct<n:long,digest:binary,id:long>")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        forget_built()
         for texts in batches:
-            sets = [ngram_set(text, size) for text in texts]
+            sets = (ngram_set(text, size) for text in texts)
             rows = [(len(s), xxhash.xxh3_128_digest(s.tobytes()), set_id(s)) for s in sets]
             yield pd.DataFrame(rows, columns=["n", "digest", "id"])
 
@@ -288,6 +290,7 @@ def first_shared(texts: DataFrame, size: int, share: int, parts: int) -> DataFra
             sent = [(part, *parcel(ids, sizes, owner[at], short[at])) for part, at in parts_of(grams % np.uint64(parts))]
             return pd.DataFrame(sent, columns=["part", "ids", "sizes", "counts", "grams"])
 
+        forget_built()
         waiting, total = [], 0
         for batch in batches:
             for text in batch["text"]:
