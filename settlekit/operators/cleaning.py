@@ -11,6 +11,9 @@ from ..functions.dates import to_day
 from ..policy import DEFAULT_POLICY, Policy
 from ..schemas import CLEAN_PRINTS_COLUMNS, KEY_COLUMNS, PERSONAL_COLUMNS
 
+#: With the personal columns, what makes two rows the same document.
+COMPARED = ["location", "machine_code", "doc_type", "issued_at", "print_status"]
+
 
 def not_cancelled(statuses) -> Column:
     """Keeps NULL status and any value not exactly in ``statuses``.
@@ -102,9 +105,8 @@ def dedupe_documents(prints: DataFrame) -> DataFrame:
     row_no and export columns are ignored. Personal columns are compared by their digest and
     not carried on.
     """
-    compared = ["location", "machine_code", "doc_type", "issued_at", "print_status"]
-    narrow = prints.select(*compared, "row_no", "export_file", "exported_at", *content_digest(*PERSONAL_COLUMNS))
-    return narrow.dropDuplicates([*compared, "digest_1", "digest_2"]).drop("digest_1", "digest_2")
+    narrow = prints.select(*COMPARED, "row_no", "export_file", "exported_at", *content_digest(*PERSONAL_COLUMNS))
+    return narrow.dropDuplicates([*COMPARED, "digest_1", "digest_2"]).drop("digest_1", "digest_2")
 
 
 def strip_personal_data(prints: DataFrame) -> DataFrame:

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
-from ..functions.dates import month_start
+from ..functions.dates import month_start, to_day
 from ..operators import cleaning, counts
 from ..plans import settlement as S
 from ..policy import DEFAULT_POLICY, Policy
-from ..schemas import MONEY
+from ..schemas import MONEY, PERSONAL_COLUMNS
 from ..sources.stored import stored_table
 from ..sources.tables import Tables
 
@@ -144,12 +144,45 @@ def _span(deltas: DataFrame, batch_id: int) -> _Span:
     return _Span(r["lo"], r["hi"], r["new"] > 0 or (r["lo"], r["hi"]) != (r["old_lo"], r["old_hi"]))
 
 
+DOCUMENTS = (
+    "location string, machine_code bigint, doc_type string, day date, digest_1 bigint, digest_2 bigint, "
+    "month date, batch_id bigint"
+)
+
+
+def _new_documents(batch: DataFrame, path: str, batch_id: int, policy: Policy) -> DataFrame:
+    """The batch's settlement documents that neither it nor an earlier batch had before.
+
+    Documents are remembered in the table at ``path`` by digest, partitioned by issue month.
+    Copies of a document share its issue time, so only the months that the batch holds are
+    compared, and nothing has to be forgotten to keep the comparison small. A replayed batch
+    replaces what it remembered.
+    """
+    spark = batch.sparkSession
+    docs = batch.filter(cleaning.settlement_filter(policy)).withColumn("month", month_start("issued_at"))
+    months = [r["month"] for r in docs.select("month").distinct().collect()]
+    earlier = stored_table(spark, path, DOCUMENTS).filter(F.col("month").isin(months) & (F.col("batch_id") < batch_id))
+    digests = ["digest_1", "digest_2"]
+    first = docs.select(
+        "location",
+        "machine_code",
+        "doc_type",
+        to_day("issued_at").alias("day"),
+        *cleaning.content_digest(*cleaning.COMPARED, *PERSONAL_COLUMNS),
+        "month",
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+    ).dropDuplicates(digests)
+    _overwrite(first.join(earlier.select(*digests), digests, "left_anti"), path, "month", "batch_id")
+    return stored_table(spark, path, DOCUMENTS).filter(F.col("month").isin(months) & (F.col("batch_id") == batch_id))
+
+
 def run_ledger_upsert(
     stream: DataFrame,
     tables: Tables,
     table: str,
     checkpoint: str,
     policy: Policy = DEFAULT_POLICY,
+    count_once: bool = False,
 ) -> StreamingQuery:
     """Keep the settlement ledger current as export files arrive.
 
@@ -157,12 +190,18 @@ def run_ledger_upsert(
     the summed deltas and written back month by month: only the months of the
     batch's issue days, unless the batch widened the span or added a kiosk, in
     which case every month is restated (every kiosk gains days).
+
+    With ``count_once``, a document that several files carry, in one batch or in many,
+    counts once. A table must be kept with or without it from its first batch on.
     """
     spark = stream.sparkSession
     registry = S.registry_lookup(tables, policy)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        docs = cleaning.clean_prints(batch, policy)
+        if count_once:
+            docs = _new_documents(batch, f"{table}/documents", batch_id, policy)
+        else:
+            docs = cleaning.clean_prints(batch, policy)
         delta = counts.daily_type_activity(docs, tables.rate_card, policy.priced_types)
         delta = delta.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
             "month", month_start("day")

@@ -78,3 +78,37 @@ def test_ledger_upsert_restates_late_days(spark, workdir):
     want = S.settlement_ledger(tables)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.filter(F.col("day") == D(2024, 1, 5)).first().earned == 15
+
+
+def test_repeated_documents_count_once_in_the_streamed_ledger(spark, workdir):
+    from fixtures import GOLDEN_REGISTRY, make_tables
+    from settlekit.plans import settlement as S
+
+    first = [(1001, "A", D(2024, 1, 4), "form_125", "printed", 4), (1001, "A", D(2024, 1, 8), "form_50", "printed", 1)]
+    # The second file overlaps the first and adds a day of another month; the third repeats all.
+    second = first + [(1001, "A", D(2024, 2, 1), "form_50", "printed", 3), (1001, "A", D(2024, 2, 1), "form_50", "cancelled", 2)]
+    tables = make_tables(spark, second, GOLDEN_REGISTRY)
+    want = S.dedup_settlement_ledger(tables)
+    landing, ledger, checkpoint = f"{workdir}/landing", f"{workdir}/ledger", f"{workdir}/ck"
+
+    def run():
+        stream = sj.export_stream(spark, landing, files_per_batch=1)
+        sj.run_ledger_upsert(stream, tables, ledger, checkpoint, count_once=True)
+
+    def check():
+        got = sj.read_ledger(spark, ledger)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+    drop_file(spark, landing, "f1", first, dt.datetime(2024, 1, 9))
+    run()
+    drop_file(spark, landing, "f2", second, dt.datetime(2024, 2, 2))
+    run()
+    check()
+    # The last batch is replayed as after a crash before its commit, then all rows come again.
+    last = max((n for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")
+    drop_file(spark, landing, "f3", second, dt.datetime(2024, 2, 9))
+    run()
+    check()
