@@ -5,6 +5,8 @@
     python -m settlekit run month_settlement_backfill --month 2024-02 --tables /data/exports --out /data/out/ledger
     python -m settlekit run ledger_csv --tables /data/exports --out /data/out/ledger_csv
     python -m settlekit merge-registry --tables /data/exports --out /data/registry
+    python -m settlekit store-version --tables /data/exports --out /data/versions/2024-03-01
+    python -m settlekit compare --before /data/versions/2024-02-01 --after /data/versions/2024-03-01 --out /data/out/changes
     python -m settlekit settle --files /data/received --tables /data/reference --out /data/out
 
 The session comes from ``spark-submit`` or the local defaults; checkpoints go to
@@ -21,6 +23,7 @@ from pyspark.sql import SparkSession
 from . import jobs
 from .operators.reshape import order_report
 from .plans import settlement as S
+from .plans import versions
 from .plans.delivery import scan_delivery, settle_delivery
 from .sinks import html, writers
 from .sources.registry_tables import merge_history, merge_registry
@@ -76,6 +79,13 @@ def main(argv=None) -> None:
     settle.add_argument("--tables", required=True, help="folder holding rate_card.parquet and holidays.parquet")
     settle.add_argument("--out", required=True, help="folder for ledger, statements, reports, totals and quarantine")
     settle.add_argument("--registry-date", help=r"pattern of the date in registry file names, such as \d{4}-\d\d-\d\d")
+    store = sub.add_parser("store-version", help="settle and keep the ledger as a version that is never changed")
+    store.add_argument("--tables", required=True)
+    store.add_argument("--out", required=True, help="a new folder for the version")
+    compare = sub.add_parser("compare", help="list the kiosk-days that differ between two stored versions")
+    compare.add_argument("--before", required=True)
+    compare.add_argument("--after", required=True)
+    compare.add_argument("--out", required=True)
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(_job_names() + ["ledger_csv"]))
@@ -86,6 +96,12 @@ def main(argv=None) -> None:
         merge_registry(spark, docs, f"{args.out}/current")
         merge_history(spark, docs, f"{args.out}/history")
         return
+    if args.command == "store-version":
+        versions.store_version(S.settlement_ledger(Tables.from_folder(spark, args.tables)), args.out)
+        return
+    if args.command == "compare":
+        writers.write_table(versions.ledger_changes(spark, args.before, args.after), args.out)
+        return
     if args.command == "settle":
         delivery = scan_delivery(spark, args.files, args.registry_date)
         rates, holidays = read_rate_card(spark, f"{args.tables}/rate_card.parquet"), read_holidays(spark, f"{args.tables}/holidays.parquet")

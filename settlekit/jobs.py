@@ -21,7 +21,7 @@ from .operators.sampling import stratified_sample, uniform_draw
 from .plans import audits as A
 from .plans import settlement as S
 from .plans import steps as P
-from .plans import closing, faults, shifts, suggestions
+from .plans import closing, faults, shifts, suggestions, versions
 from .plans.forecast import forecast_documents
 from .plans.forecast import volume_anomalies as anomalies
 from .plans.delivery import Delivery, settle_delivery
@@ -97,6 +97,16 @@ def dedup_settlement_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return S.dedup_settlement_ledger(_t(spark, folder))
 
 
+def ledger_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Kiosk-days that the latest month of export files added to the ledger or changed in it."""
+    tables, path = _t(spark, folder), scratch_path(spark, "ledger-versions")
+    latest = tables.prints.agg(F.trunc(F.max("exported_at").cast("date"), "month")).scalar()
+    earlier = dataclasses.replace(tables, prints=tables.prints.where(F.col("exported_at").cast("date") < latest))
+    versions.store_version(S.settlement_ledger(earlier), f"{path}/before")
+    versions.store_version(S.settlement_ledger(tables), f"{path}/after")
+    return versions.ledger_changes(spark, f"{path}/before", f"{path}/after")
+
+
 def trimmed_settlement_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger matching locations to the registry after trimming surrounding spaces."""
     return S.trimmed_settlement_ledger(_t(spark, folder))
