@@ -9,6 +9,11 @@ partitioned by day (or month), so that recomputation reads only those partitions
 the query checkpoint, so a restarted job resumes where it stopped and its final
 tables equal a batch run over all rows, late rows included.
 
+After every ``BATCHES_APART`` batches the deltas so far are summed up into one, in a new
+``generation`` folder with which the next batches go on. A batch thus lists and reads a
+bounded number of folders for each day, however long the job has run. Folders of earlier
+generations are no longer read, and the table's owner may delete them.
+
 Deltas hold aggregates (per kiosk, day and type, or per kiosk and hour), never raw
 rows, so state grows with kiosks x days rather than with documents.
 """
@@ -32,6 +37,9 @@ from ..sources.tables import Tables
 
 MACHINE = ["machine_code", "location"]
 
+#: Batches whose deltas are kept apart. A table must be continued with the number it began with.
+BATCHES_APART = 50
+
 
 def export_stream(spark: SparkSession, landing: str, files_per_batch: int = 100) -> DataFrame:
     """Print rows from export files dropped into ``landing``, oldest file first.
@@ -56,6 +64,27 @@ def _overwrite(df: DataFrame, path: str, *partition_by: str) -> None:
     )
 
 
+def _add_delta(delta: DataFrame, path: str, batch_id: int, schema: str, part: str, measures: list[str]) -> DataFrame:
+    """Store a batch's delta and return all rows that count up to this batch.
+
+    The first batch of a generation starts it with the sums of the one before, whose batches
+    have all been committed by then. A replayed batch writes the same rows to the same places.
+    """
+    spark = delta.sparkSession
+    generation, position = divmod(batch_id, BATCHES_APART)
+    current = f"{path}/generation={generation}"
+
+    def store(rows: DataFrame, as_batch: int) -> None:
+        _overwrite(rows.withColumn("batch_id", F.lit(as_batch).cast("bigint")), current, part, "batch_id")
+
+    if generation and position == 0:
+        earlier = stored_table(spark, f"{path}/generation={generation - 1}", schema).drop("batch_id")
+        keys = [c for c in earlier.columns if c not in measures]
+        store(earlier.groupBy(*keys).agg(*[F.sum(m).cast(earlier.schema[m].dataType).alias(m) for m in measures]), batch_id - 1)
+    store(delta, batch_id)
+    return stored_table(spark, current, schema)
+
+
 def _run(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     if query.exception() is not None:
@@ -79,17 +108,14 @@ def run_daily_counts(
     spark = stream.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        delta = counts.daily_counts(cleaning.clean_prints(batch, policy)).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
-        ).cache()
-        _overwrite(delta, f"{table}/deltas", "day", "batch_id")
+        delta = counts.daily_counts(cleaning.clean_prints(batch, policy)).cache()
+        deltas = _add_delta(delta, f"{table}/deltas", batch_id, COUNT_DELTAS, "day", ["n"])
         days = [r["day"] for r in delta.select("day").distinct().collect()]
         delta.unpersist()
         if not days:
             return
         # Deltas are partitioned by day, so only the touched days' folders are read.
-        deltas = stored_table(spark, f"{table}/deltas", COUNT_DELTAS).filter(F.col("day").isin(days))
-        restated = deltas.groupBy("day", "location", "machine_code", "doc_type").agg(
+        restated = deltas.filter(F.col("day").isin(days)).groupBy("day", "location", "machine_code", "doc_type").agg(
             F.sum("n").cast("bigint").alias("n")
         )
         _overwrite(restated, f"{table}/counts", "day")
@@ -203,12 +229,9 @@ def run_ledger_upsert(
         else:
             docs = cleaning.clean_prints(batch, policy)
         delta = counts.daily_type_activity(docs, tables.rate_card, policy.priced_types)
-        delta = delta.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
-            "month", month_start("day")
-        )
-        _overwrite(delta, f"{table}/deltas", "month", "batch_id")
-        deltas = stored_table(spark, f"{table}/deltas", DAILY_DELTAS)
+        delta = delta.withColumn("month", month_start("day"))
         measures = ["n_form_50", "n_form_125", "n_form_175", "documents"]
+        deltas = _add_delta(delta, f"{table}/deltas", batch_id, DAILY_DELTAS, "month", [*measures, "earned"])
 
         def daily(frame: DataFrame) -> DataFrame:
             return frame.groupBy(*MACHINE, "day").agg(
@@ -288,16 +311,13 @@ def run_cancellation_alerts(
         delta = rows.groupBy(*MACHINE, hour.alias("window_start")).agg(
             F.count_if(F.col("print_status").isin(list(policy.cancelled_statuses))).alias("cancelled"),
             F.count("*").alias("rows"),
-        ).withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
-            "window_day", F.to_date("window_start")
-        ).cache()
-        _overwrite(delta, f"{table}/deltas", "window_day", "batch_id")
+        ).withColumn("window_day", F.to_date("window_start")).cache()
+        deltas = _add_delta(delta, f"{table}/deltas", batch_id, ALERT_DELTAS, "window_day", ["cancelled", "rows"])
         days = [r["window_day"] for r in delta.select("window_day").distinct().collect()]
         delta.unpersist()
         if not days:
             return
-        deltas = stored_table(spark, f"{table}/deltas", ALERT_DELTAS).filter(F.col("window_day").isin(days))
-        alerts = deltas.groupBy(
+        alerts = deltas.filter(F.col("window_day").isin(days)).groupBy(
             *MACHINE, "window_start", "window_day"
         ).agg(
             F.sum("cancelled").cast("bigint").alias("cancelled"),

@@ -112,3 +112,45 @@ def test_repeated_documents_count_once_in_the_streamed_ledger(spark, workdir):
     drop_file(spark, landing, "f3", second, dt.datetime(2024, 2, 9))
     run()
     check()
+
+
+def test_old_deltas_are_summed_up(spark, workdir, monkeypatch):
+    """Seven batches in generations of three, each batch on the same days, give whole results."""
+    from fixtures import GOLDEN_REGISTRY, make_tables
+    from settlekit.plans import settlement as S
+
+    monkeypatch.setattr(sj, "BATCHES_APART", 3)
+    landing, spec = os.path.join(workdir, "landing"), []
+    for i in range(7):
+        batch = [(1001, "A", D(2024, 1, 4), "form_125", "printed", i + 1), (1002 + i % 2, "B", D(2024, 1, 5 + i), "form_50", "cancelled", 2),
+                 (1002, "B", D(2024, 2, 1), "form_50", "printed", 1)]
+        drop_file(spark, landing, f"f{i}", batch, dt.datetime(2024, 2, 2 + i))
+        spec += batch
+    tables = make_tables(spark, spec, GOLDEN_REGISTRY)
+
+    def stream():
+        return sj.export_stream(spark, landing, files_per_batch=1)
+
+    def replay_last(checkpoint):
+        """Forget the last commit, as after a crash before it."""
+        last = max((n for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()), key=int)
+        assert last == "6"  # the batch that opens a generation
+        for name in (last, f".{last}.crc"):
+            if os.path.exists(f"{checkpoint}/commits/{name}"):
+                os.remove(f"{checkpoint}/commits/{name}")
+
+    for _ in range(2):
+        sj.run_daily_counts(stream(), f"{workdir}/counts", f"{workdir}/ck1")
+        sj.run_ledger_upsert(stream(), tables, f"{workdir}/ledger", f"{workdir}/ck2")
+        sj.run_cancellation_alerts(stream(), f"{workdir}/alerts", f"{workdir}/ck3", threshold=2)
+        counts = {(r.day, r.machine_code): r.n for r in sj.read_daily_counts(spark, f"{workdir}/counts").collect()}
+        assert counts == {(D(2024, 1, 4), 1001): 28, (D(2024, 2, 1), 1002): 7}
+        got, want = sj.read_ledger(spark, f"{workdir}/ledger"), S.settlement_ledger(tables)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        assert sj.read_alerts(spark, f"{workdir}/alerts").count() == 7
+        for n in (1, 2, 3):
+            replay_last(f"{workdir}/ck{n}")
+    # The last generation alone holds everything: sums of six batches, and the seventh.
+    newest = spark.read.parquet(f"{workdir}/counts/deltas/generation=2")
+    assert newest.agg(F.sum("n")).first()[0] == 35
+    assert {r.batch_id for r in newest.select("batch_id").distinct().collect()} == {5, 6}
