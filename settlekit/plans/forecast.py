@@ -117,6 +117,8 @@ def volume_anomalies(dense: DataFrame, threshold: float = 3.5, min_days: int = 4
     flagged when |count - median| / spread exceeds ``threshold``. A weekday on which the
     kiosk has fewer than ``min_days`` scored days has no usual count yet and isn't judged.
     """
+    # The range, the medians and the scores all read the panel, so it is built once.
+    dense = materialize(dense.select(*MACHINE, "day", "documents"))
     rng = dense.filter(F.col("documents") > 0).groupBy(*MACHINE).agg(
         F.min("day").alias("first_day"), F.max("day").alias("last_day")
     )
