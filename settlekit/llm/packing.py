@@ -184,21 +184,23 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, tup
     return patterns
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, shards: int = 16) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, ranked_together: int = 1_000_000) -> DataFrame:
     """``pieces`` (doc_id, piece, length, ...) with their ``sequence_id`` and ``offset``.
 
-    ``pieces`` must be stored data, since it is read twice and must not change between.
-    Pieces are ranked within their length by document and piece; ``shards`` splits a
-    length that very many pieces share, so that no task ranks all of them.
+    ``pieces`` must be stored data, since it is read repeatedly and must not change between.
+    Pieces are ranked within their length by document and piece. A length that very many
+    pieces share, such as that of full ones, is split into shards of about
+    ``ranked_together`` pieces, so that no task ranks all of them.
     """
     spark = pieces.sparkSession
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).cast("int")
-    sharded = pieces.withColumn("shard", shard)
-    sizes = sharded.groupBy("length", "shard").agg(F.count("*").alias("n"))
-    # At most capacity x shards rows.
-    counted = sizes.toPandas().sort_values(["length", "shard"])
+    # At most ``capacity`` rows, here and in the broadcast.
+    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    split = spark.createDataFrame([(n, -(-c // ranked_together)) for n, c in counts.items()], "length long, shards long")
+    shard = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.col("shards")).alias("shard")
+    sharded = pieces.join(F.broadcast(split), "length").select(*pieces.columns, shard)
+    # Besides one row for each length, there is one for every ``ranked_together`` pieces.
+    counted = sharded.groupBy("length", "shard").agg(F.count("*").alias("n")).toPandas().sort_values(["length", "shard"])
     counted["before"] = counted.groupby("length")["n"].cumsum() - counted["n"]
-    counts = {int(k): int(v) for k, v in counted.groupby("length")["n"].sum().items()}
 
     # Slot k of a pattern takes the next `times` pieces of its length: a range of ranks.
     used = dict.fromkeys(counts, 0)

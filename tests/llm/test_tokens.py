@@ -10,7 +10,7 @@ import pytest
 
 from settlekit.llm.byte_bpe import ByteBpe, byte_bpe_columns, encoding_digests
 from settlekit.llm.memo import WordMemo, built_once
-from settlekit.llm.packing import pack_documents, plan_sequences
+from settlekit.llm.packing import pack_documents, pack_pieces, plan_sequences
 from settlekit.llm.token_counts import count_tokens
 
 
@@ -76,6 +76,19 @@ def test_packed_pieces_are_the_documents_tokens(documents, vocabulary, odd_texts
     assert max(sequences.values()) <= 64
 
 
+def test_lengths_that_many_pieces_share_are_ranked_in_shards(spark, workdir):
+    lengths = [64] * 70 + [40] * 30 + [24] * 25 + [3]
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    spark.createDataFrame([(i % 90, i // 90, 0, n, i) for i, n in enumerate(lengths)], schema).write.parquet(f"{workdir}/pieces")
+    got = pack_pieces(spark.read.parquet(f"{workdir}/pieces"), 64, ranked_together=8).collect()
+    assert sorted(r["ids_crc32"] for r in got) == list(range(len(lengths)))
+    ends = {}
+    for r in sorted(got, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == ends.get(r["sequence_id"], 0)
+        ends[r["sequence_id"]] = r["offset"] + r["length"]
+    assert max(ends.values()) == 64 and len(ends) == 100
+
+
 def test_word_memory_stays_within_its_limit():
     calls = []
     memo = WordMemo(lambda words: calls.extend(words) or [w.upper() for w in words], limit=10_000)
