@@ -29,8 +29,9 @@ from .memo import WordMemo, built_once
 
 #: How the word-level BPE vocabulary cuts normalised text before merging.
 PRETOKENS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE}\p{{L}}\p{{N}}]+")
-#: Words between the white space that the tokenizer drops; str.split() drops some controls too.
-WORDS = re.compile(rf"[^{WHITE}]+")
+#: Words between the white space that the tokenizer drops. str.split() is faster, but drops
+#: these controls too.
+WORDS, CONTROLS = re.compile(rf"[^{WHITE}]+"), "\x1c\x1d\x1e\x1f"
 PIECE_SCHEMA = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 
 
@@ -50,7 +51,8 @@ class WordTokenizer:
         size = self.tokenizer.get_vocab_size()
         self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
         self.pretokens = WordMemo(self._encode_pretokens)
-        self.words = WordMemo(self._encode_words)
+        # Encoding a new word costs far more than keeping it.
+        self.words = WordMemo(self._encode_words, limit=100 << 20)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -70,13 +72,15 @@ class WordTokenizer:
         cut = []
         for w in words:
             low = unicodedata.normalize("NFC", w).replace("Σ", "σ").lower()
-            cut.append(PRETOKENS.findall(low) if unicodedata.is_normalized("NFC", low) else None)
+            plain = unicodedata.is_normalized("NFC", low)
+            # Letters alone are a single pretoken.
+            cut.append(None if not plain else [low] if low.isalpha() else PRETOKENS.findall(low))
         known = self.pretokens.of([p for c in cut if c for p in c])
         for w, c in zip(words, cut):
             yield self._encode([w])[0].tobytes() if c is None else b"".join([known[p] for p in c])
 
     def of_text(self, text: str) -> bytes:
-        words = WORDS.findall(text)
+        words = WORDS.findall(text) if any(c in text for c in CONTROLS) else text.split()
         return b"".join(map(self.words.of(words).__getitem__, words))
 
 
