@@ -72,7 +72,8 @@ class WordTokenizer:
         cut = []
         for w in words:
             low = unicodedata.normalize("NFC", w).replace("Σ", "σ").lower()
-            plain = unicodedata.is_normalized("NFC", low)
+            # Libraries disagree on which new characters are letters; Python calls those unprintable.
+            plain = low.isprintable() and unicodedata.is_normalized("NFC", low)
             # Letters alone are a single pretoken.
             cut.append(None if not plain else [low] if low.isalpha() else PRETOKENS.findall(low))
         known = self.pretokens.of([p for c in cut if c for p in c])

@@ -10,7 +10,7 @@ import pytest
 
 from settlekit.llm.byte_bpe import ByteBpe, byte_bpe_columns, encoding_digests
 from settlekit.llm.memo import WordMemo, built_once
-from settlekit.llm.packing import pack_documents, pack_pieces, plan_sequences
+from settlekit.llm.packing import WordTokenizer, pack_documents, pack_pieces, plan_sequences
 from settlekit.llm.token_counts import count_tokens
 
 
@@ -76,6 +76,21 @@ def test_packed_pieces_are_the_documents_tokens(documents, vocabulary, odd_texts
     assert max(sequences.values()) <= 64
 
 
+def test_word_tokens_of_random_characters(vocabulary):
+    """Characters from all over Unicode, unassigned and very new ones included."""
+    from tokenizers import Tokenizer
+
+    with open(vocabulary("word_bpe_49k.json"), "rb") as f:
+        source = f.read()
+    library, ours = Tokenizer.from_buffer(source), WordTokenizer(source)
+    draw = np.random.default_rng(5)
+    points = np.concatenate([draw.integers(low, high, 20_000) for low, high in ((1, 0x250), (0x250, 0xD800), (0xE000, 0x20000))])
+    draw.shuffle(points)
+    texts = ["".join(map(chr, part)) for part in np.split(points, 1000)] + ["\u0cdc\U00014765", '\U00019049"']
+    for text in texts:
+        assert ours.of_text(text) == packed(library.encode(text, add_special_tokens=False).ids), ascii(text)
+
+
 def test_lengths_that_many_pieces_share_are_ranked_in_shards(spark, workdir):
     lengths = [64] * 70 + [40] * 30 + [24] * 25 + [3]
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
