@@ -43,7 +43,7 @@ class WordMemo:
     def of(self, words: list) -> dict:
         """A mapping that holds every word of ``words``; valid until the next call."""
         known = self.known
-        missing = {w for w in words if w not in known}
+        missing = set(words).difference(known)
         if missing:
             if self.used > self.limit:
                 known.clear()
@@ -53,3 +53,12 @@ class WordMemo:
             known.update(zip(new, values))
             self.used += sum(map(getsizeof, new)) + sum(map(getsizeof, values)) + _ENTRY * len(new)
         return known
+
+    def each(self, words: list) -> list:
+        """The values of ``words`` in their order, with a single look at those known already."""
+        values = list(map(self.known.get, words))
+        missing = {w for w, v in zip(words, values) if v is None}
+        if missing:
+            new = self.of(list(missing))
+            values = [new[w] if v is None else v for w, v in zip(words, values)]
+        return values

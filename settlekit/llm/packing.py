@@ -24,17 +24,31 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from .byte_bpe import WHITE
+from .byte_bpe import WHITE, byte_characters
 from .memo import WordMemo, built_once
 
 #: How the word-level BPE vocabulary cuts normalised text before merging.
 PRETOKENS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE}\p{{L}}\p{{N}}]+")
+#: The same for lowered ASCII text, which it cuts faster.
+ASCII_PRETOKENS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
 #: Words between the white space that the tokenizer drops. str.split() is faster, but drops
 #: these controls too.
 WORDS, CONTROLS = re.compile(rf"[^{WHITE}]+"), "\x1c\x1d\x1e\x1f"
 PIECE_SCHEMA = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 
 
+def _lowered(text: str) -> str:
+    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+
+def _is_plain(low: str) -> bool:
+    """Whether lowered text surely is what the tokenizer makes of it.
+
+    Libraries disagree on which new characters are letters; Python calls those unprintable.
+    """
+    return low.isprintable() and unicodedata.is_normalized("NFC", low)
+
+
 class WordTokenizer:
     """Token ids of whole texts, each distinct word being encoded once.
 
@@ -44,45 +58,57 @@ class WordTokenizer:
 
     def __init__(self, source: bytes):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_buffer(source)
         self.tokenizer.encode_special_tokens = True
+        # The same merges for pretokens, which need no normalising and cutting any more.
+        self.merger = Tokenizer(self.tokenizer.model)
+        self.merger.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.characters = dict(enumerate(byte_characters()))
+        del self.characters[ord(" ")]
         size = self.tokenizer.get_vocab_size()
         self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
         self.pretokens = WordMemo(self._encode_pretokens)
         # Encoding a new word costs far more than keeping it.
         self.words = WordMemo(self._encode_words, limit=100 << 20)
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4") for e in encoded]
+    def _encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _encode_pretokens(self, pretokens: list[str]) -> Iterator[bytes]:
         """Many at a time, joined by spaces and cut again after the word ends."""
         for i in range(0, len(pretokens), 64):
             some = pretokens[i : i + 64]
-            ids = self._encode([" ".join(some)])[0]
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            parts = np.split(ids, ends[:-1]) if len(ends) == len(some) else self._encode(some)
-            yield from (p.tobytes() for p in parts)
+            joined = " ".join(some)
+            if not joined.isascii():
+                joined = joined.encode().decode("latin-1").translate(self.characters)
+            ids = np.array(self.merger.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) == len(some):
+                packed = ids.tobytes()
+                yield from [packed[a:b] for a, b in zip([0, *ends], ends)]
+            else:
+                yield from map(self._encode, some)
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
         # Upper and lower case share their pretokens where lowering is plain.
-        cut = []
-        for w in words:
-            low = unicodedata.normalize("NFC", w).replace("Σ", "σ").lower()
-            # Libraries disagree on which new characters are letters; Python calls those unprintable.
-            plain = low.isprintable() and unicodedata.is_normalized("NFC", low)
-            # Letters alone are a single pretoken.
-            cut.append(None if not plain else [low] if low.isalpha() else PRETOKENS.findall(low))
-        known = self.pretokens.of([p for c in cut if c for p in c])
-        for w, c in zip(words, cut):
-            yield self._encode([w])[0].tobytes() if c is None else b"".join([known[p] for p in c])
+        lowered = _lowered("\n".join(words))
+        lows = lowered.split("\n") if _is_plain(lowered.replace("\n", "")) else [
+            low if _is_plain(low := _lowered(w)) else None for w in words
+        ]
+        pretokens = ASCII_PRETOKENS if lowered.isascii() else PRETOKENS
+        # Letters alone are a single pretoken.
+        cut = [None if low is None else low if low.isalpha() else pretokens.findall(low) for low in lows]
+        known = self.pretokens.of([p for c in cut if c for p in ((c,) if isinstance(c, str) else c)])
+        return [
+            known[c] if isinstance(c, str) else self._encode(w) if c is None else b"".join([known[p] for p in c])
+            for w, c in zip(words, cut)
+        ]
 
     def of_text(self, text: str) -> bytes:
         words = WORDS.findall(text) if any(c in text for c in CONTROLS) else text.split()
-        return b"".join(map(self.words.of(words).__getitem__, words))
+        return b"".join(self.words.each(words))
 
 
 def tokenized_pieces(spark: SparkSession, tokenizer_file: str, capacity: int, end_id: int):

@@ -91,6 +91,24 @@ def test_word_tokens_of_random_characters(vocabulary):
         assert ours.of_text(text) == packed(library.encode(text, add_special_tokens=False).ids), ascii(text)
 
 
+def test_plain_words_are_only_merged(vocabulary, monkeypatch):
+    """Normalising and cutting them again in the tokenizer would take most of the time."""
+    from tokenizers import Tokenizer
+
+    with open(vocabulary("word_bpe_49k.json"), "rb") as f:
+        source = f.read()
+    text = "It's Größe 42, ΟΔΟΣ or 北京... and it's (again) größe!"
+    want = packed(Tokenizer.from_buffer(source).encode(text, add_special_tokens=False).ids)
+    ours = WordTokenizer(source)
+    monkeypatch.setattr(ours, "_encode", None)
+    assert ours.of_text(text) == want
+
+
+def test_values_keep_their_order_when_the_memory_starts_anew():
+    memo = WordMemo(lambda words: [w.upper() for w in words], limit=0)
+    assert [memo.each(list(t)) for t in ("abca", "cbd", "dda")] == [list("ABCA"), list("CBD"), list("DDA")]
+
+
 def test_lengths_that_many_pieces_share_are_ranked_in_shards(spark, workdir):
     lengths = [64] * 70 + [40] * 30 + [24] * 25 + [3]
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
